@@ -99,7 +99,7 @@ def class_code_audit(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_columns(date_col: str = "sale_date") -> dict[str, Column]:
+def calendar_columns(date_col: str = "sale_date") -> dict[str, Column]:
     d = F.col(date_col)
     return {
         "datum": us_date_text(d),
@@ -121,7 +121,7 @@ def daily_rollup(valid: DataFrame, keys: Sequence[str] = ("outlet_id",), config:
         for m in config.measures
     ]
     rolled = valid.groupBy(*keys, "sale_date").agg(*sums)
-    cal = _calendar_columns()
+    cal = calendar_columns()
     return rolled.select(
         *keys,
         "sale_date",
@@ -136,7 +136,7 @@ def daily_rollup(valid: DataFrame, keys: Sequence[str] = ("outlet_id",), config:
 def chain_daily_rollup(outlet_days: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
     """Sum outlet days over all outlets: one row per sale day."""
     rolled = outlet_days.groupBy("sale_date").agg(*[F.sum(m).alias(m) for m in config.measures])
-    cal = _calendar_columns()
+    cal = calendar_columns()
     return rolled.select(
         "sale_date",
         cal["datum"].alias("datum"),
