@@ -308,4 +308,9 @@ SELECT *, {MOM_TREND_LABEL_SQL} AS mom_trend FROM mom_trends""",
     "decode_arrivals": DECODE_ARRIVALS_SQL,
     "arrival_reconciliation": ARRIVAL_RECONCILIATION_SQL,
     "refresh_on_arrival": MOM_TRENDS_SQL,
+    "worst_quarters": f"""{BUSINESS}
+SELECT CAST(year AS VARCHAR) || ' ' || quarter AS period, bad_days, total_days,
+       printf('%.1f%%', pct_underperforming) AS rate
+FROM underperformance_by_quarter WHERE year IS NOT NULL
+ORDER BY pct_underperforming DESC NULLS LAST, year, quarter LIMIT 5""",
 }

@@ -446,3 +446,21 @@ def arrival_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announced files against uploaded files."""
     decoded = arrivals.decode_arrivals(read_table(spark, tables_dir, "arrival_notifications"))
     return arrivals.arrival_reconciliation(decoded, _uploads(spark, tables_dir))
+
+
+# Dashboard tables beyond the headline answers.
+
+
+def worst_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five quarters with the highest underperformance rates, labelled for the risk grid."""
+    return reports.worst_quarters(portfolio.underperformance_by_quarter(_published(spark, tables_dir)), 5)
+
+
+def worst_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten steepest month-over-month declines, labelled for the decline table."""
+    return reports.worst_months(_declining(_published(spark, tables_dir)), 10)
+
+
+def yoy_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year table with a signed growth label, in year order."""
+    return reports.yoy_detail(_yoy(_published(spark, tables_dir)))
