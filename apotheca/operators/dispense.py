@@ -32,8 +32,14 @@ def normalized_code(code: Column) -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: redelivered copies are identical, so any copy stands for the line."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``: redelivered copies are identical in every column, so any copy stands for the line.
+
+    A full-row ``distinct`` is a hash aggregation with no buffer, which
+    combines copies on the map side; de-duplicating on ``line_id`` alone would
+    carry the text column through ``first`` and fall back to a sort-based
+    aggregation.
+    """
+    return lines.distinct()
 
 
 def _class_codes(drug_classes: DataFrame) -> DataFrame:
@@ -61,10 +67,13 @@ def classify_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
 def validated_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
     """Valid distinct lines with the normalised class code and ``sale_date`` (calendar date of ``sold_at``).
 
-    Returns and late lines are valid.
+    Returns and late lines are valid. The quantity test reaches the Parquet
+    scan, and the class test is a join with the broadcast class list.
     """
-    classified = classify_lines(lines, drug_classes)
-    return classified.where(F.col("_reason").isNull()).select(
+    codes = _class_codes(drug_classes)
+    unique = distinct_lines(lines.where(F.col("quantity").isNotNull()))
+    coded = unique.withColumn("_code", normalized_code(F.col("class_code")))
+    return coded.join(codes, coded["_code"] == codes["_known_code"]).select(
         "line_id",
         "receipt_id",
         "outlet_id",
@@ -133,18 +142,13 @@ def daily_rollup(valid: DataFrame, keys: Sequence[str] = ("outlet_id",), config:
     )
 
 
-def chain_daily_rollup(outlet_days: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
-    """Sum outlet days over all outlets: one row per sale day."""
-    rolled = outlet_days.groupBy("sale_date").agg(*[F.sum(m).alias(m) for m in config.measures])
-    cal = calendar_columns()
-    return rolled.select(
-        "sale_date",
-        cal["datum"].alias("datum"),
-        *config.measures,
-        cal["year"].alias("year"),
-        cal["month"].alias("month"),
-        cal["weekday_name"].alias("weekday_name"),
-    )
+def chain_daily_rollup(valid: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Chain-wide daily units per drug class: the outlet days summed over outlets, one row per sale day.
+
+    Summed straight from the valid lines, which gives the same sums as adding
+    the outlet days and saves the outlet-day shuffle.
+    """
+    return daily_rollup(valid, ())
 
 
 def as_upload_rows(days: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:

@@ -375,9 +375,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "dispense_lines"), read_table(spark, tables_dir, "drug_classes")
 
 
-def _outlet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, classes = _lines(spark, tables_dir)
-    return dispense.daily_rollup(dispense.validated_lines(lines, classes))
+    return dispense.validated_lines(lines, classes)
+
+
+def _outlet_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dispense.daily_rollup(_valid_lines(spark, tables_dir))
 
 
 def dispense_lines_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -405,12 +409,12 @@ def dispense_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chain-wide daily units per drug class."""
-    return dispense.chain_daily_rollup(_outlet_days(spark, tables_dir))
+    return dispense.chain_daily_rollup(_valid_lines(spark, tables_dir))
 
 
 def chain_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine checks over the chain-wide daily table, taken as one outlet."""
-    chain = dispense.as_upload_rows(dispense.chain_daily_rollup(_outlet_days(spark, tables_dir)))
+    chain = dispense.as_upload_rows(dispense.chain_daily_rollup(_valid_lines(spark, tables_dir)))
     enriched = enrich_daily(chain, PHARMACY, ())
     return quality.quality_report(enriched, ())
 
