@@ -5,7 +5,7 @@ copies of a line are collapsed by an aggregation on ``line_id`` that combines
 copies on the map side, and the roll-up to outlet-days aggregates partially
 before its shuffle, so what crosses the network is one row per distinct line
 and then one row per outlet-day and partition. The drug-class table is a fixed
-dimension of a handful of rows; it is broadcast after its size is checked.
+dimension of a handful of rows, which the planner broadcasts by its size on disk.
 """
 
 from __future__ import annotations
@@ -18,12 +18,9 @@ from pyspark.sql import functions as F
 from apotheca.config import PHARMACY, PortfolioConfig
 from apotheca.functions.calendar import us_date_text, weekday_name
 from apotheca.functions.numeric import share_pct
-from apotheca.operators.joins import bounded_broadcast
 
 LINE_COLUMNS = ("line_id", "receipt_id", "outlet_id", "sold_at", "received_at", "class_code", "quantity")
 MICROS_PER_DAY = 86_400_000_000
-# A drug-class dimension larger than this is not a class list.
-CLASS_TABLE_MAX_ROWS = 10_000
 
 
 def normalized_code(code: Column) -> Column:
@@ -43,8 +40,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _class_codes(drug_classes: DataFrame) -> DataFrame:
-    codes = drug_classes.select(F.col("class_code").alias("_known_code")).distinct()
-    return bounded_broadcast(codes, CLASS_TABLE_MAX_ROWS)
+    """The known class codes. The class table is a few rows on disk, so the planner broadcasts it."""
+    return drug_classes.select(F.col("class_code").alias("_known_code")).distinct()
 
 
 def classify_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:

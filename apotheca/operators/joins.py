@@ -1,28 +1,29 @@
-"""Joins against per-key summaries whose size is checked before they are broadcast."""
+"""Joins of detail rows against per-key summaries (one row per outlet, file, day or class).
+
+A summary is written to the shared checkpoint folder and read back before the
+join. The read-back relation carries its size on disk, so the planner's own
+size check decides the strategy: under ``spark.sql.autoBroadcastJoinThreshold``
+the summary is broadcast and the detail rows stream through a hash join
+without any shuffle; above it the planner uses a shuffle join, where adaptive
+execution splits skewed keys. The write also cuts the summary's lineage, so the
+aggregation behind it runs once, and survives the loss of executors.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Per-key summaries (one row per outlet, file or day) up to this many rows are
-# broadcast; larger ones go through a shuffle join, where adaptive execution
-# splits skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
 
+from apotheca.session import new_run_dir
 
-def bounded_broadcast(summary: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a summary, count it, and mark it for broadcast only if it is small.
 
-    The summary is written to the shared checkpoint folder first, which cuts its
-    lineage and makes the count and the later join read the same rows. Above
-    ``max_rows`` it is returned unmarked, so the planner picks a shuffle join.
-    """
-    materialised = summary.checkpoint(eager=True)
-    rows = materialised.limit(max_rows + 1).count()
-    return F.broadcast(materialised) if rows <= max_rows else materialised
+def materialize(summary: DataFrame, purpose: str = "summary") -> DataFrame:
+    """Write ``summary`` under the shared checkpoint folder and return it read back."""
+    spark = summary.sparkSession
+    path = new_run_dir(spark, purpose)
+    summary.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_summary(
@@ -30,13 +31,13 @@ def join_summary(
     summary: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    written: bool = False,
 ) -> DataFrame:
-    """Join detail rows to a per-key summary, broadcasting the summary when its size allows.
+    """Join detail rows to a per-key summary, materialised first unless ``written`` says it is a table already.
 
     With no keys the summary must be a single row, which is attached to every row.
     """
-    small = bounded_broadcast(summary, max_rows)
+    small = summary if written else materialize(summary)
     if not on:
         return rows.crossJoin(small)
     return rows.join(small, list(on), how)

@@ -133,10 +133,12 @@ def quality_gate(report: DataFrame, keys: Sequence[str] = ("outlet_id",), config
     return m.select(*keys, failed.isNull().alias("passed"), failed.alias("failed_check"))
 
 
-def publishable_rows(enriched: DataFrame, gate: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
-    """Rows of keys that passed the gate, unchanged."""
+def publishable_rows(
+    enriched: DataFrame, gate: DataFrame, keys: Sequence[str] = ("outlet_id",), gate_written: bool = False
+) -> DataFrame:
+    """Rows of keys that passed the gate, unchanged. ``gate_written`` says the gate is a stored table already."""
     passed = gate.where(F.col("passed")).select(*keys)
-    return join_summary(enriched, passed, list(keys), "left_semi").select(*enriched.columns)
+    return join_summary(enriched, passed, list(keys), "left_semi", written=gate_written).select(*enriched.columns)
 
 
 def rule_violations(enriched: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def run_daily_job(
     write_table(quality_report(enriched, ("outlet_id",), config), run.paths["quality_report"])
     write_table(quality_gate(run.table("quality_report"), ("outlet_id",), config), run.paths["quality_gate"])
 
-    write_table(publishable_rows(enriched, run.table("quality_gate")), run.paths["daily_enriched"])
+    write_table(publishable_rows(enriched, run.table("quality_gate"), gate_written=True), run.paths["daily_enriched"])
     write_table(monthly_summary(run.table("daily_enriched"), ("outlet_id",), config), run.paths["monthly_summary"])
     write_table(mom_trends(run.table("monthly_summary"), ("outlet_id",), config), run.paths["mom_trends"])
 
