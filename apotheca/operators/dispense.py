@@ -23,9 +23,13 @@ LINE_COLUMNS = ("line_id", "receipt_id", "outlet_id", "sold_at", "received_at",
 MICROS_PER_DAY = 86_400_000_000
 
 
+# White space a till may pad a class code with: space, tab, line feed, carriage return, form feed, vertical tab.
+CODE_PADDING = " \t\n\r\f\x0b"
+
+
 def normalized_code(code: Column) -> Column:
-    """Class code with surrounding spaces trimmed and letters upper-cased."""
-    return F.upper(F.trim(code))
+    """Class code with surrounding white space trimmed and letters upper-cased."""
+    return F.upper(F.trim(code, F.lit(CODE_PADDING)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -192,14 +196,15 @@ def late_line_share(lines: DataFrame, config: PortfolioConfig = PHARMACY) -> Dat
 
 
 # Reference SQL (DuckDB) for the feed operators.
+CODE_PADDING_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 DISTINCT_LINES_CTE = """
 distinct_lines AS (
     SELECT DISTINCT ON (line_id) * FROM dispense_lines
 ),
 classified_lines AS (
-    SELECT l.*, upper(trim(l.class_code)) AS norm_code,
-           CASE WHEN l.class_code IS NULL OR trim(l.class_code) = '' THEN 'missing_class'
-                WHEN upper(trim(l.class_code)) NOT IN (SELECT class_code FROM drug_classes) THEN 'unknown_class'
+    SELECT l.*, upper(trim(l.class_code, {padding})) AS norm_code,
+           CASE WHEN l.class_code IS NULL OR trim(l.class_code, {padding}) = '' THEN 'missing_class'
+                WHEN upper(trim(l.class_code, {padding})) NOT IN (SELECT class_code FROM drug_classes) THEN 'unknown_class'
                 WHEN l.quantity IS NULL THEN 'missing_quantity' END AS reason
     FROM distinct_lines l
 ),
@@ -207,7 +212,7 @@ validated_lines AS (
     SELECT line_id, receipt_id, outlet_id, sold_at, received_at, norm_code AS class_code, quantity,
            CAST(sold_at AS DATE) AS sale_date
     FROM classified_lines WHERE reason IS NULL
-)"""
+)""".replace("{padding}", CODE_PADDING_SQL)
 
 
 def _rollup_cte(config: PortfolioConfig = PHARMACY) -> str:

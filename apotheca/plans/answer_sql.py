@@ -9,7 +9,7 @@ value half up, as Spark's ``round`` does.
 from __future__ import annotations
 
 from apotheca.operators.arrivals import ARRIVAL_RECONCILIATION_SQL, DECODE_ARRIVALS_SQL
-from apotheca.operators.dispense import DISPENSE_ROLLUP_CTE, DISTINCT_LINES_CTE
+from apotheca.operators.dispense import CODE_PADDING_SQL, DISPENSE_ROLLUP_CTE, DISTINCT_LINES_CTE
 from apotheca.operators.enrich import DAILY_ENRICHED_CTE
 from apotheca.operators.quality import DAILY_RULE_VIOLATIONS_SELECT, QUALITY_GATE_CTE, QUALITY_REPORT_CTE, _report_cte
 from apotheca.operators.trends import MOM_TREND_LABEL_SQL, MONTHLY_SUMMARY_CTE
@@ -286,7 +286,8 @@ SELECT line_id, receipt_id, outlet_id, sold_at, received_at, class_code, quantit
 FROM classified_lines WHERE reason IS NOT NULL""",
     "class_code_audit": f"""{FEED}
 SELECT class_code AS raw_code,
-       CASE WHEN upper(trim(class_code)) IN (SELECT class_code FROM drug_classes) THEN upper(trim(class_code)) END
+       CASE WHEN upper(trim(class_code, {CODE_PADDING_SQL})) IN (SELECT class_code FROM drug_classes)
+            THEN upper(trim(class_code, {CODE_PADDING_SQL})) END
            AS mapped_code,
        count(DISTINCT line_id) AS lines, count(DISTINCT outlet_id) AS outlets
 FROM distinct_lines GROUP BY class_code""",

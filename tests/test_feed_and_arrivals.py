@@ -30,7 +30,7 @@ def _feed(spark):
     rows = [
         line_row(1, code="M01AB", quantity=2.0),
         line_row(1, code="M01AB", quantity=2.0),
-        line_row(2, code=" n02be ", quantity=0.5),
+        line_row(2, code="\t n02be \n", quantity=0.5),
         line_row(3, code="R06", quantity=-1.0),
         line_row(4, code="R03", quantity=1.25, received_at=T0 + dt.timedelta(days=40)),
         line_row(5, code=None, quantity=1.0),
@@ -62,7 +62,7 @@ def test_rollup_fills_zero_and_subtracts_returns(spark):
 def test_class_code_audit(spark):
     audit = {r.raw_code: (r.mapped_code, r.lines, r.outlets) for r in dispense.class_code_audit(_feed(spark), _classes(spark)).collect()}
     assert audit["M01AB"] == ("M01AB", 1, 1)
-    assert audit[" n02be "] == ("N02BE", 1, 1)
+    assert audit["\t n02be \n"] == ("N02BE", 1, 1)
     assert audit[None] == (None, 1, 1)
     assert audit["N02BX"] == (None, 1, 1)
 

@@ -13,7 +13,7 @@ from apotheca.operators import dispense, uploads
 from apotheca.plans.daily_job import run_daily_job
 from apotheca.sources.schemas import DAILY_UPLOADS, DISPENSE_LINES, YOY_GROWTH
 from apotheca.sources.sinks import export_csv
-from apotheca.sources.tables import read_result_csv
+from apotheca.sources.tables import read_daily_csv, read_result_csv
 from apotheca.streaming import dispense_rollup, refresh
 from tests.rows import T0, clean_month_rows, line_row, lines_df, upload_row, uploads_df
 from tests.test_feed_and_arrivals import _classes
@@ -126,3 +126,31 @@ def test_plans_use_no_python_functions(spark, text):
     frames = daily_frames(uploads_df(spark, rows))
     plan = frames.published._jdf.queryExecution().executedPlan().toString()
     assert text not in plan
+
+
+def test_daily_csv_reader_with_and_without_schema(spark):
+    folder = f"{_tmp()}/csv"
+    rows = clean_month_rows(1, 3)
+    uploads_df(spark, rows).write.option("header", True).csv(folder)
+    typed = read_daily_csv(spark, folder, DAILY_UPLOADS)
+    assert typed.schema == DAILY_UPLOADS and typed.count() == 3
+    inferred = read_daily_csv(spark, folder)
+    assert dict(inferred.dtypes)["m01ab"] == "double" and inferred.count() == 3
+
+
+def test_decoding_a_stream_gives_the_table_rows(spark):
+    from apotheca.operators.arrivals import decode_arrivals
+    from apotheca.sources.schemas import ARRIVAL_NOTIFICATIONS
+    from tests.test_feed_and_arrivals import _event
+    from tests.rows import notifications_df
+
+    notes = notifications_df(spark, [(1, T0, _event("raw/a+b.csv", "raw/c.csv")), (2, T0, "{broken")])
+    folder = f"{_tmp()}/notes"
+    notes.write.parquet(folder)
+    stream = spark.readStream.schema(ARRIVAL_NOTIFICATIONS).parquet(folder)
+    query = decode_arrivals(stream).writeStream.format("memory").queryName("decoded_notes").start()
+    query.processAllAvailable()
+    query.stop()
+    streamed = sorted(spark.table("decoded_notes").collect())
+    assert streamed == sorted(decode_arrivals(notes).collect())
+    assert [r.object_key for r in streamed] == ["raw/a b.csv", "raw/c.csv"]
