@@ -65,25 +65,27 @@ def classify_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
     return joined.withColumn("_reason", reason).drop("_known_code")
 
 
-def validated_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
+def validated_lines(
+    lines: DataFrame, drug_classes: DataFrame, columns: Sequence[str] = LINE_COLUMNS
+) -> DataFrame:
     """Valid distinct lines with the normalised class code and ``sale_date`` (calendar date of ``sold_at``).
 
     Returns and late lines are valid. The quantity test reaches the Parquet
     scan, and the class test is a join with the broadcast class list.
+    ``columns`` narrows the line columns kept; the narrowing happens before
+    de-duplication, which is exact because copies agree on every column, and
+    shrinks the one shuffle that carries every distinct line.
     """
+    keep = [c for c in LINE_COLUMNS if c in set(columns) | {"line_id", "class_code", "quantity", "sold_at"}]
     codes = _class_codes(drug_classes)
-    unique = distinct_lines(lines.where(F.col("quantity").isNotNull()))
+    unique = distinct_lines(lines.where(F.col("quantity").isNotNull()).select(*keep))
     coded = unique.withColumn("_code", normalized_code(F.col("class_code")))
-    return coded.join(codes, coded["_code"] == codes["_known_code"]).select(
-        "line_id",
-        "receipt_id",
-        "outlet_id",
-        "sold_at",
-        "received_at",
-        F.col("_code").alias("class_code"),
-        "quantity",
-        F.to_date("sold_at").alias("sale_date"),
-    )
+    out = [F.col("_code").alias("class_code") if c == "class_code" else F.col(c) for c in keep]
+    return coded.join(codes, coded["_code"] == codes["_known_code"]).select(*out, F.to_date("sold_at").alias("sale_date"))
+
+
+# Line columns the daily roll-up needs.
+ROLLUP_COLUMNS = ("line_id", "outlet_id", "sold_at", "class_code", "quantity")
 
 
 def line_quarantine(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:

@@ -377,7 +377,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, classes = _lines(spark, tables_dir)
-    return dispense.validated_lines(lines, classes)
+    return dispense.validated_lines(lines, classes, dispense.ROLLUP_COLUMNS)
 
 
 def _outlet_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def streaming_daily_sums(
     """The streaming aggregation: distinct valid lines summed per outlet and sale day."""
     codes = drug_classes.select(F.col("class_code").alias("_known_code")).distinct()
     # Watermarks need a zoned timestamp; the session-zone reading of received_at keeps its order.
-    arrival = lines_stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    needed = lines_stream.select("line_id", "outlet_id", "sold_at", "received_at", "class_code", "quantity")
+    arrival = needed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
     unique = arrival.withWatermark("_arrival", dedup_horizon).dropDuplicates(["line_id", "_arrival"])
     valid = (
         unique.withColumn("_code", normalized_code(F.col("class_code")))
