@@ -57,29 +57,53 @@ def day_type(weekday: Column, config: PortfolioConfig = PHARMACY) -> Column:
     return F.when(weekday.isin(*config.weekend_days), F.lit(WEEKEND)).otherwise(F.lit(WEEKDAY))
 
 
-def typed_daily_rows(current: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
-    """Parse the text calendar columns and compute every row-wise column of the enriched layout."""
-    measures = [F.col(m) for m in config.measures]
-    typed = current.select(
-        "outlet_id",
-        "source_file",
-        "datum",
-        parse_us_date("datum").alias("sale_date"),
-        whole_number("year_text").alias("year"),
-        whole_number("month_text").alias("month"),
-        *measures,
-        "weekday_name",
-    )
-    typed = typed.withColumns(group_total_columns(config))
-    return typed.withColumns(
+def coerce_calendar(df: DataFrame) -> DataFrame:
+    """Add ``sale_date`` parsed from ``datum``, and whole-number ``year`` and ``month`` from their text."""
+    return df.withColumns(
         {
-            "total_daily_sales": row_total(config),
-            "dominant_therapy": dominant_group(config),
-            "day_type": day_type(F.col("weekday_name"), config),
+            "sale_date": parse_us_date("datum"),
+            "year": whole_number("year_text"),
+            "month": whole_number("month_text"),
         }
     )
 
 
+def add_group_totals(df: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Add each therapy group's daily total."""
+    return df.withColumns(group_total_columns(config))
+
+
+def add_total(df: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Add ``total_daily_sales``, the group totals added left to right."""
+    return df.withColumn("total_daily_sales", row_total(config))
+
+
+def add_dominant_group(df: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Add ``dominant_therapy``, the row-wise leading group with ties to the earlier group."""
+    return df.withColumn("dominant_therapy", dominant_group(config))
+
+
+def add_day_type(df: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Add ``day_type`` from the typed-in weekday name."""
+    return df.withColumn("day_type", day_type(F.col("weekday_name"), config))
+
+
+def add_quarter(df: DataFrame) -> DataFrame:
+    """Add the ``quarter`` label of the typed month."""
+    return df.withColumn("quarter", quarter_label("month"))
+
+
+def typed_daily_rows(current: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Every row-wise column of the enriched layout, computed in one projection."""
+    return (
+        current.transform(coerce_calendar)
+        .transform(add_group_totals, config)
+        .transform(add_total, config)
+        .transform(add_dominant_group, config)
+        .transform(add_day_type, config)
+    )
+
+
 def add_performance_flag(
     daily: DataFrame,
     baseline_keys: Sequence[str] = ("outlet_id",),
@@ -88,8 +112,8 @@ def add_performance_flag(
     """Flag days whose total is below ``ratio`` times the mean non-null total of their key.
 
     A null total, or a key with no non-null total, is ``On Track``. The
-    per-key mean is aggregated map-side and joined back, broadcast when the
-    number of keys is small enough.
+    per-key mean is aggregated map-side, written, and joined back; the planner
+    broadcasts it when its size allows.
     """
     keys = list(baseline_keys)
     baseline = daily.groupBy(*keys).agg(F.avg("total_daily_sales").alias("_baseline"))
@@ -132,9 +156,8 @@ def enrich_daily(
     ``baseline_keys`` sets the population the performance flag compares with:
     the outlet by default, or ``()`` to treat the whole input as one outlet.
     """
-    typed = typed_daily_rows(current, config)
-    flagged = add_performance_flag(typed, baseline_keys, config)
-    return flagged.withColumn("quarter", quarter_label("month")).select(*enriched_columns(config))
+    typed = typed_daily_rows(current, config).select(*enriched_columns(config)[:-2])
+    return typed.transform(add_performance_flag, baseline_keys, config).transform(add_quarter)
 
 
 def _sql_sum(cols: Sequence[str]) -> str:

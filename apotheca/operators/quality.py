@@ -133,6 +133,24 @@ def quality_gate(report: DataFrame, keys: Sequence[str] = ("outlet_id",), config
     return m.select(*keys, failed.isNull().alias("passed"), failed.alias("failed_check"))
 
 
+class QualityGateError(ValueError):
+    """Raised when a unit that must publish breaks a critical rule."""
+
+
+def enforce_quality(gate: DataFrame, keys: Sequence[str] = ()) -> None:
+    """Stop the run when any unit failed the gate, naming the first failing unit and its rule.
+
+    For runs that publish all or nothing (the chain as one unit). Only one
+    failing gate row is fetched to the driver.
+    """
+    failing = gate.where(~F.col("passed"))
+    failed = (failing.orderBy(*keys) if keys else failing).limit(1).collect()
+    if failed:
+        row = failed[0].asDict()
+        where = ", ".join(f"{k}={row[k]}" for k in keys)
+        raise QualityGateError(f"critical check failed: {row['failed_check']}" + (f" ({where})" if where else ""))
+
+
 def publishable_rows(
     enriched: DataFrame, gate: DataFrame, keys: Sequence[str] = ("outlet_id",), gate_written: bool = False
 ) -> DataFrame:

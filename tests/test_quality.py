@@ -97,3 +97,15 @@ def test_status_counts(spark):
     assert status_counts(report).collect()[0].asDict() == {"pass_count": 4, "fail_count": 0, "warn_count": 0}
     per = status_counts(report, ["outlet_id"]).collect()[0]
     assert (per.pass_count, per.fail_count, per.warn_count) == (4, 0, 0)
+
+
+def test_enforce_quality_raises_on_first_failure(spark):
+    import pytest
+
+    from apotheca.operators.quality import QualityGateError, enforce_quality
+
+    enriched = enrich_daily(uploads_df(spark, clean_month_rows(1, 99) + clean_month_rows(2, 100)))
+    gate = quality_gate(quality_report(enriched))
+    with pytest.raises(QualityGateError, match="too_few_records.*outlet_id=1"):
+        enforce_quality(gate, ["outlet_id"])
+    enforce_quality(gate.where("outlet_id = 2"), ["outlet_id"])
