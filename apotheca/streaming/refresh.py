@@ -48,10 +48,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, config: Portfol
         f"{received_path(out_dir)}/batch_id={batch_id}"
     )
     stored = spark.read.parquet(f"{received_path(out_dir)}/batch_id={batch_id}")
-    log = stored.agg(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.sort_array(F.collect_set("source_file")).alias("files"),
-        F.count(F.lit(1)).alias("rows"),
+    log = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "source_file", "rows"
     )
     log.write.mode("overwrite").parquet(f"{batch_log_path(out_dir)}/batch_id={batch_id}")
     run_daily_job(spark, read_received(spark, out_dir), published_path(out_dir), config, register=False)
@@ -69,8 +67,8 @@ def start_refresh_on_arrival(
 
     ``uploads_stream`` is any stream in the upload layout, read with an
     explicit schema (files landing in a folder, a message bus). Published
-    tables appear under ``published/`` and each batch's id, files and row
-    count under ``batch_log/``.
+    tables appear under ``published/``, and each batch's id with the files it
+    held under ``batch_log/``.
     """
     writer = (
         uploads_stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, out_dir, config))
@@ -84,5 +82,5 @@ def start_refresh_on_arrival(
 
 
 def batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per processed micro-batch: its id, the files it held and its row count."""
-    return spark.read.parquet(batch_log_path(out_dir)).select("batch_id", "files", "rows")
+    """One row per processed micro-batch and file it held, with the file's row count in the batch."""
+    return spark.read.parquet(batch_log_path(out_dir)).select("batch_id", "source_file", "rows")

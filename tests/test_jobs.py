@@ -95,7 +95,9 @@ def test_refresh_on_arrival_equals_batch_and_resumes(spark):
     streamed = spark.read.parquet(f"{refresh.published_path(out)}/mom_trends")
     batch = run_daily_job(spark, df, _tmp(), register=False).table("mom_trends")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    assert refresh.batch_log(spark, out).count() == 2
+    log = refresh.batch_log(spark, out)
+    assert sorted(r.batch_id for r in log.select("batch_id").distinct().collect()) == [0, 1]
+    assert log.groupBy().sum("rows").collect()[0][0] == len(rows)
 
 
 def test_streaming_rollup_counts_copies_once_across_batches(spark):
