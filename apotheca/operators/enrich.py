@@ -2,9 +2,10 @@
 performance flag and quarter for each current daily row.
 
 All columns are row-wise expressions in one projection, except the performance
-flag, which compares each day with its outlet's mean. That mean is a per-outlet
-aggregate (partial sums on the map side, one row per outlet after the shuffle)
-joined back to the rows, so no outlet's rows are ever gathered into one task.
+flag, which compares each day with its outlet's mean. That mean is part of the
+per-outlet check metrics (partial sums on the map side, one row per outlet
+after the shuffle) joined back to the rows, so no outlet's rows are ever
+gathered into one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from apotheca.config import PHARMACY, PortfolioConfig
 from apotheca.functions.calendar import parse_us_date, quarter_label, whole_number
+from apotheca.operators.checks import outlet_metrics
 from apotheca.operators.joins import join_summary
 
 UNDERPERFORMING = "Underperforming"
@@ -108,21 +110,27 @@ def add_performance_flag(
     daily: DataFrame,
     baseline_keys: Sequence[str] = ("outlet_id",),
     config: PortfolioConfig = PHARMACY,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Flag days whose total is below ``ratio`` times the mean non-null total of their key.
 
-    A null total, or a key with no non-null total, is ``On Track``. The
-    per-key mean is aggregated map-side, written, and joined back; the planner
-    broadcasts it when its size allows.
+    A null total, or a key with no non-null total, is ``On Track``. The mean
+    comes from the per-key metrics (computed and written here unless given),
+    joined to the rows; the planner broadcasts them when their size allows.
     """
     keys = list(baseline_keys)
-    baseline = daily.groupBy(*keys).agg(F.avg("total_daily_sales").alias("_baseline"))
-    joined = join_summary(daily, baseline, keys, "left")
-    flag = F.when(
-        F.col("total_daily_sales") < F.col("_baseline") * F.lit(config.underperformance_ratio),
-        F.lit(UNDERPERFORMING),
+    written = metrics is not None
+    summary = metrics if written else outlet_metrics(daily, keys)
+    baseline = summary.select(*keys, F.col("mean_total").alias("_baseline"))
+    joined = join_summary(daily, baseline, keys, "left", written=written)
+    return joined.withColumn("performance_flag", performance_flag(F.col("_baseline"), config)).drop("_baseline")
+
+
+def performance_flag(baseline: Column, config: PortfolioConfig = PHARMACY) -> Column:
+    """``Underperforming`` when the day's total is strictly below ``ratio`` times ``baseline``, else ``On Track``."""
+    return F.when(
+        F.col("total_daily_sales") < baseline * F.lit(config.underperformance_ratio), F.lit(UNDERPERFORMING)
     ).otherwise(F.lit(ON_TRACK))
-    return joined.withColumn("performance_flag", flag).drop("_baseline")
 
 
 def enriched_columns(config: PortfolioConfig = PHARMACY) -> list[str]:
@@ -149,15 +157,17 @@ def enrich_daily(
     current: DataFrame,
     config: PortfolioConfig = PHARMACY,
     baseline_keys: Sequence[str] = ("outlet_id",),
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich current daily rows (the 16-column upload layout) into the published daily layout.
 
     One output row per input row, repeats included; measures pass unchanged.
     ``baseline_keys`` sets the population the performance flag compares with:
     the outlet by default, or ``()`` to treat the whole input as one outlet.
+    ``metrics`` passes per-key metrics already written from the same rows.
     """
     typed = typed_daily_rows(current, config).select(*enriched_columns(config)[:-2])
-    return typed.transform(add_performance_flag, baseline_keys, config).transform(add_quarter)
+    return typed.transform(add_performance_flag, baseline_keys, config, metrics).transform(add_quarter)
 
 
 def _sql_sum(cols: Sequence[str]) -> str:

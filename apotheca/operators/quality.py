@@ -1,10 +1,8 @@
 """Data-quality checks, the publishing gate and the quarantine of rule-breaking rows.
 
-All nine checks of an outlet come from one two-level aggregation of the
-enriched rows: first per (outlet, sale_date), then per outlet. Both levels
-aggregate partially on the map side, and the second level also yields the
-distinct-date count needed for duplicate detection, so the checks cost one pass
-and no per-outlet gathering of rows.
+Eight of the nine checks are the per-outlet metrics of ``checks.outlet_metrics``,
+one two-level aggregation that combines on the map side; the ninth counts the
+flagged days. No check gathers an outlet's rows into one task.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from apotheca.config import PHARMACY, PortfolioConfig
 from apotheca.functions.labels import two_decimal_text
+from apotheca.operators.checks import failed_rule, outlet_metrics
 from apotheca.operators.enrich import UNDERPERFORMING
 from apotheca.operators.joins import join_summary
 
@@ -36,34 +35,16 @@ CHECK_NAMES = (
 GATE_RULES = ("null_dates", "negative_sales", "duplicate_dates", "too_few_records")
 
 
-def quality_metrics(enriched: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
-    """One row per key with the raw check metrics.
-
-    ``duplicate_dates`` is rows minus distinct ``sale_date`` values with all
-    nulls counting as one value. The mean is over non-null totals. Null totals
-    escape the negative and zero counts.
-    """
+def quality_metrics(
+    enriched: DataFrame, keys: Sequence[str] = ("outlet_id",), metrics: DataFrame | None = None
+) -> DataFrame:
+    """One row per key with every check metric: the outlet metrics plus the count of flagged days."""
     keys = list(keys)
-    total = F.col("total_daily_sales")
-    per_day = enriched.groupBy(*keys, "sale_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(total < 0).alias("negative"),
-        F.count_if(total == 0).alias("zero"),
-        F.count_if(F.col("performance_flag") == UNDERPERFORMING).alias("flagged"),
-        F.sum(total).alias("total_sum"),
-        F.count(total).alias("total_count"),
-    )
-    return per_day.groupBy(*keys).agg(
-        F.sum("rows").alias("total_records"),
-        F.coalesce(F.sum(F.when(F.col("sale_date").isNull(), F.col("rows"))), F.lit(0)).alias("null_dates"),
-        F.sum("negative").alias("negative_sales"),
-        F.sum("zero").alias("zero_sales_days"),
-        (F.sum("rows") - F.count(F.lit(1))).alias("duplicate_dates"),
-        F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"),
-        F.try_divide(F.sum("total_sum"), F.sum("total_count")).alias("mean_total"),
-        F.sum("flagged").alias("underperforming_days"),
-    )
+    base = metrics if metrics is not None else outlet_metrics(enriched, keys)
+    count = F.count_if(F.col("performance_flag") == UNDERPERFORMING).alias("underperforming_days")
+    if not keys:
+        return base.crossJoin(enriched.agg(count))
+    return base.join(enriched.groupBy(*keys).agg(count), keys)
 
 
 def as_text(name: str) -> Column:
@@ -78,15 +59,17 @@ def quality_report(
     enriched: DataFrame,
     keys: Sequence[str] = ("outlet_id",),
     config: PortfolioConfig = PHARMACY,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Nine ``(check_name, result, status)`` rows per key, all strings.
 
     Counts are plain integers as text, dates ``yyyy-MM-dd``, the mean rounded
     half up and written with two decimals; a result with nothing to measure is
     null. ``zero_sales_days`` warns from ``config.zero_days_warn_at`` days on.
+    ``metrics`` passes outlet metrics already computed from the same rows.
     """
     keys = list(keys)
-    m = quality_metrics(enriched, keys)
+    m = quality_metrics(enriched, keys, metrics)
     info = F.lit("INFO")
     checks = [
         ("total_records", as_text("total_records"), info),
@@ -124,11 +107,8 @@ def quality_gate(report: DataFrame, keys: Sequence[str] = ("outlet_id",), config
         return F.max(F.when(F.col("check_name") == name, F.col("result").try_cast("bigint"))).alias(name)
 
     m = report.groupBy(*keys).agg(*[metric(n) for n in ("null_dates", "negative_sales", "duplicate_dates", "total_records")])
-    failed = (
-        F.when(F.col("null_dates") > 0, F.lit("null_dates"))
-        .when(F.col("negative_sales") > 0, F.lit("negative_sales"))
-        .when(F.col("duplicate_dates") > 0, F.lit("duplicate_dates"))
-        .when(F.col("total_records") < config.min_records, F.lit("too_few_records"))
+    failed = failed_rule(
+        F.col("null_dates"), F.col("negative_sales"), F.col("duplicate_dates"), F.col("total_records"), config
     )
     return m.select(*keys, failed.isNull().alias("passed"), failed.alias("failed_check"))
 

@@ -18,9 +18,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apotheca.config import PHARMACY, PortfolioConfig
-from apotheca.operators.enrich import enrich_daily
+from apotheca.operators.checks import failed_rule, outlet_metrics
+from apotheca.operators.enrich import add_quarter, enrich_daily, enriched_columns, performance_flag, typed_daily_rows
+from apotheca.operators.joins import join_summary, materialize
 from apotheca.operators.quality import publishable_rows, quality_gate, quality_report
 from apotheca.operators.trends import mom_trends, monthly_summary
 from apotheca.operators.uploads import current_daily_rows
@@ -51,12 +54,27 @@ def daily_frames(
     ``keys`` names the unit that is checked and gated (the outlet); ``()``
     treats the whole input as one unit. ``current_rows`` skips the upload
     currency step for inputs that are current already (rolled-up feeds).
+
+    The per-unit metrics are written once and joined to the rows once: that
+    join brings both the flag's baseline and the gate decision, so published
+    rows come from one pass over the current rows. The gate frame is still
+    derived from the report, as the job publishes it; both apply the same rule
+    to the same metrics.
     """
+    keys = list(keys)
     current = current_rows if current_rows is not None else current_daily_rows(uploads)
-    enriched = enrich_daily(current, config, keys)
-    report = quality_report(enriched, keys, config)
+    typed = typed_daily_rows(current, config).select(*enriched_columns(config)[:-2])
+    metrics = materialize(outlet_metrics(typed, keys), "outlet_metrics")
+    passed = failed_rule(
+        F.col("null_dates"), F.col("negative_sales"), F.col("duplicate_dates"), F.col("total_records"), config
+    ).isNull()
+    summary = metrics.select(*keys, F.col("mean_total").alias("_baseline"), passed.alias("_passed"))
+    joined = join_summary(typed, summary, keys, "left", written=True)
+    joined = joined.withColumn("performance_flag", performance_flag(F.col("_baseline"), config)).transform(add_quarter)
+    enriched = joined.select(*enriched_columns(config))
+    published = joined.where(F.col("_passed")).select(*enriched_columns(config))
+    report = quality_report(enriched, keys, config, metrics)
     gate = quality_gate(report, keys, config)
-    published = publishable_rows(enriched, gate, keys)
     return DailyFrames(current, enriched, report, gate, published)
 
 
@@ -83,24 +101,31 @@ def run_daily_job(
 ) -> DailyJobRun:
     """Run the gated daily job over ``uploads`` and publish under ``out_dir``.
 
-    Writes, in order: ``current_daily_rows``, a staging table of every
-    outlet's enriched rows, ``quality_report`` (before the gate), ``quality_gate``,
+    Writes, in order: ``current_daily_rows``, staging tables of the outlet
+    metrics and of every outlet's enriched rows, ``quality_report`` (before
+    the gate), ``quality_gate``,
     then ``daily_enriched`` (published rows only), ``monthly_summary`` and
     ``mom_trends``. With ``register`` the published tables become temporary
     views under those names. ``current_is_input`` takes the input as current
     rows already (one row per outlet and day from a rolled-up feed).
     """
     run = DailyJobRun(spark, out_dir.rstrip("/"))
-    names = ("current_daily_rows", "enriched_all", "quality_report", "quality_gate", *PUBLISHED_TABLES[:3])
-    run.paths = {n: f"{run.out_dir}/{'_staging/' if n == 'enriched_all' else ''}{n}" for n in names}
+    staging = ("outlet_metrics", "enriched_all")
+    names = ("current_daily_rows", *staging, "quality_report", "quality_gate", *PUBLISHED_TABLES[:3])
+    run.paths = {n: f"{run.out_dir}/{'_staging/' if n in staging else ''}{n}" for n in names}
+    keys = ("outlet_id",)
 
     current = uploads if current_is_input else current_daily_rows(uploads)
     write_table(current, run.paths["current_daily_rows"])
 
-    write_table(enrich_daily(run.table("current_daily_rows"), config), run.paths["enriched_all"])
+    typed = typed_daily_rows(run.table("current_daily_rows"), config)
+    write_table(outlet_metrics(typed, keys), run.paths["outlet_metrics"])
+    metrics = run.table("outlet_metrics")
+
+    write_table(enrich_daily(run.table("current_daily_rows"), config, keys, metrics), run.paths["enriched_all"])
     enriched = run.table("enriched_all")
 
-    write_table(quality_report(enriched, ("outlet_id",), config), run.paths["quality_report"])
+    write_table(quality_report(enriched, keys, config, metrics), run.paths["quality_report"])
     write_table(quality_gate(run.table("quality_report"), ("outlet_id",), config), run.paths["quality_gate"])
 
     write_table(publishable_rows(enriched, run.table("quality_gate"), gate_written=True), run.paths["daily_enriched"])
