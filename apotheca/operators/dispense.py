@@ -197,6 +197,30 @@ def late_line_share(lines: DataFrame, config: PortfolioConfig = PHARMACY) -> Dat
     )
 
 
+def late_line_restatement(valid: DataFrame, grace_days: int = 0) -> DataFrame:
+    """Per outlet and sale month: units known when the month closed, final units, and what late lines restated.
+
+    A month closes at its end plus ``grace_days``; valid lines received after
+    that change a figure already reported. ``restated_pct`` is the restated
+    units as a share of the final units, null when those are 0. One
+    aggregation over valid lines, combined on the map side.
+    """
+    month_start = F.trunc(F.col("sale_date"), "month")
+    closes_at = F.date_add(F.add_months(month_start, 1), grace_days).cast("timestamp_ntz")
+    late = F.col("received_at") >= closes_at
+    return (
+        valid.groupBy("outlet_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+        .agg(
+            F.sum(F.when(~late, F.col("quantity")).otherwise(F.lit(0.0))).alias("units_at_close"),
+            F.sum("quantity").alias("final_units"),
+            F.count_if(late).alias("late_lines"),
+        )
+        .withColumn("restated_units", F.col("final_units") - F.col("units_at_close"))
+        .withColumn("restated_pct", share_pct("restated_units", "final_units", 2))
+        .select("outlet_id", "year", "month", "units_at_close", "final_units", "restated_units", "restated_pct", "late_lines")
+    )
+
+
 # Reference SQL (DuckDB) for the feed operators.
 CODE_PADDING_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 DISTINCT_LINES_CTE = """

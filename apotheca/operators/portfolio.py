@@ -96,10 +96,17 @@ def quarter_rank_counts(quarterly: DataFrame) -> DataFrame:
     return quarterly.groupBy("quarter", "rank").agg(F.count(F.lit(1)).alias("years"))
 
 
-def risk_quarters(underperf: DataFrame, threshold: float | None = None, config: PortfolioConfig = PHARMACY) -> DataFrame:
+def risk_quarters(
+    underperf: DataFrame,
+    threshold: float | None = None,
+    config: PortfolioConfig = PHARMACY,
+    keys: Sequence[str] = (),
+) -> DataFrame:
     """Every underperformance row with ``alert`` when the rate is strictly above ``threshold`` (default 50)."""
     limit = config.risk_threshold_pct if threshold is None else threshold
-    return underperf.select("year", "quarter", "pct_underperforming", (F.col("pct_underperforming") > limit).alias("alert"))
+    return underperf.select(
+        *keys, "year", "quarter", "pct_underperforming", (F.col("pct_underperforming") > limit).alias("alert")
+    )
 
 
 def dominant_group_days(published: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:

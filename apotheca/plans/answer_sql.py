@@ -309,6 +309,28 @@ SELECT *, {MOM_TREND_LABEL_SQL} AS mom_trend FROM mom_trends""",
     "decode_arrivals": DECODE_ARRIVALS_SQL,
     "arrival_reconciliation": ARRIVAL_RECONCILIATION_SQL,
     "refresh_on_arrival": MOM_TRENDS_SQL,
+    "outlet_risk_quarters": f"""{PUBLISHED}
+SELECT outlet_id, year, quarter, pct_underperforming, pct_underperforming > 50 AS alert
+FROM (
+    SELECT outlet_id, year, quarter,
+           {r("100 * count(*) FILTER (WHERE performance_flag = 'Underperforming') / count(*)", 1)} AS pct_underperforming
+    FROM published_daily GROUP BY outlet_id, year, quarter
+)""",
+    "late_line_restatement": f"""{FEED},
+lines_with_close AS (
+    SELECT *, received_at >= CAST(date_trunc('month', sale_date) + INTERVAL 1 MONTH AS TIMESTAMP) AS late
+    FROM validated_lines
+),
+restated AS (
+    SELECT outlet_id, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+           sum(CASE WHEN late THEN 0 ELSE quantity END) AS units_at_close,
+           sum(quantity) AS final_units,
+           count(*) FILTER (WHERE late) AS late_lines
+    FROM lines_with_close GROUP BY ALL
+)
+SELECT outlet_id, year, month, units_at_close, final_units, final_units - units_at_close AS restated_units,
+       {r("100 * (final_units - units_at_close) / NULLIF(final_units, 0)", 2)} AS restated_pct, late_lines
+FROM restated""",
     "worst_quarters": f"""{BUSINESS}
 SELECT CAST(year AS VARCHAR) || ' ' || quarter AS period, bad_days, total_days,
        printf('%.1f%%', pct_underperforming) AS rate

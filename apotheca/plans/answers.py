@@ -468,3 +468,16 @@ def worst_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yoy_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year table with a signed growth label, in year order."""
     return reports.yoy_detail(_yoy(_published(spark, tables_dir)))
+
+
+def outlet_risk_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published outlet, quarters in which more than half of its days underperform."""
+    underperf = portfolio.underperformance_by_quarter(_published(spark, tables_dir), OUTLET)
+    return portfolio.risk_quarters(underperf, keys=OUTLET)
+
+
+def late_line_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and sale month, how much lines arriving after the month closed changed its units."""
+    lines, classes = _lines(spark, tables_dir)
+    columns = (*dispense.ROLLUP_COLUMNS, "received_at")
+    return dispense.late_line_restatement(dispense.validated_lines(lines, classes, columns))
