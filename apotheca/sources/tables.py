@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apotheca.sources.schemas import TABLE_SCHEMAS
+from apotheca.sources.schemas import DAILY_UPLOADS, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,43 @@ def read_result_csv(spark: SparkSession, path: str, schema: StructType, missing_
             for f in schema.fields
         ]
     )
+
+
+def header_key(name: str) -> str:
+    """A header as a column key: trimmed, lower-cased, inner spaces as underscores (``Weekday Name``)."""
+    return "_".join(name.strip().lower().split())
+
+
+def read_daily_csv_as_uploads(spark: SparkSession, path: str, outlet_id: int = 0) -> DataFrame:
+    """Read daily sales CSV files (one row per day, one column per drug class) into the upload layout.
+
+    Headers are matched by name after :func:`header_key`, so ``Weekday Name``
+    feeds ``weekday_name`` and extra columns are ignored. Every cell is read as
+    text and the measures are cast, so a bad cell becomes null instead of
+    failing the read. Each file is one upload: ``source_file`` is its path,
+    ``uploaded_at`` its modification time and ``upload_id`` a hash of both, so
+    a file replaced under the same name becomes a later upload of that file.
+    Files without an ``outlet_id`` column belong to ``outlet_id``.
+    """
+    raw = spark.read.options(header=True, inferSchema=False).csv(path)
+    keyed = raw.select(*[F.col(f"`{c}`").alias(header_key(c)) for c in raw.columns], "_metadata")
+    present = set(keyed.columns)
+
+    def text(name: str) -> Column:
+        return F.col(name) if name in present else F.lit(None).cast("string")
+
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    measures = [f.name for f in DAILY_UPLOADS.fields if f.dataType.typeName() == "double"]
+    return keyed.select(
+        F.xxhash64(F.col("_metadata.file_path"), modified).alias("upload_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        modified.alias("uploaded_at"),
+        (F.col("outlet_id").try_cast("bigint") if "outlet_id" in present else F.lit(outlet_id).cast("bigint")).alias(
+            "outlet_id"
+        ),
+        text("datum").alias("datum"),
+        *[text(m).try_cast("double").alias(m) for m in measures],
+        text("year").alias("year_text"),
+        text("month").alias("month_text"),
+        text("weekday_name").alias("weekday_name"),
+    )

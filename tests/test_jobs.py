@@ -156,3 +156,31 @@ def test_decoding_a_stream_gives_the_table_rows(spark):
     streamed = sorted(spark.table("decoded_notes").collect())
     assert streamed == sorted(decode_arrivals(notes).collect())
     assert [r.object_key for r in streamed] == ["raw/a b.csv", "raw/c.csv"]
+
+
+def test_daily_csv_files_run_through_the_gated_job(spark):
+    from apotheca.sources.tables import read_daily_csv_as_uploads
+
+    folder = f"{_tmp()}/daily_csv"
+    # A made-up daily sales file in the spreadsheet layout, with an extra column that is ignored.
+    header = "datum,M01AB,M01AE,N02BA,N02BE,N05B,N05C,R03,R06,Year,Month,Hour,Weekday Name"
+    lines = [header]
+    day = dt.date(2019, 1, 1)
+    for i in range(120):
+        d = day + dt.timedelta(days=i)
+        lines.append(f"{d.month}/{d.day}/{d.year},{i % 5},1,1,2,1,1,1,1,{d.year},{d.month},{i % 24},{d.strftime('%A')}")
+    lines.append("#VALUE!,x,1,1,1,1,1,1,1,2019,13,0,sunday")
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/salesdaily.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    uploads_rows = read_daily_csv_as_uploads(spark, folder)
+    assert uploads_rows.count() == 121
+    assert uploads_rows.select("outlet_id", "weekday_name").first().weekday_name == "Tuesday"
+    run = run_daily_job(spark, uploads_rows, _tmp(), register=False)
+    report = {r.check_name: r.result for r in run.table("quality_report").collect()}
+    assert report["total_records"] == "121" and report["null_dates"] == "1"
+    assert run.table("mom_trends").count() == 0
+    clean = read_daily_csv_as_uploads(spark, folder).where("datum <> '#VALUE!'")
+    assert run_daily_job(spark, clean, _tmp(), register=False).table("mom_trends").count() == 4
