@@ -8,9 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions.
+# Coalesced shuffle partitions are sized by bytes (128 MB) rather than by
+# parallelism, so a large cluster runs fewer, fuller tasks after each shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
