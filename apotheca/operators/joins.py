@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from apotheca.session import new_run_dir
 
@@ -35,9 +36,11 @@ def join_summary(
 ) -> DataFrame:
     """Join detail rows to a per-key summary, materialised first unless ``written`` says it is a table already.
 
-    With no keys the summary must be a single row, which is attached to every row.
+    With no keys the summary must be a single row: its columns are attached to
+    every row as a scalar subquery, which fails if it ever holds more rows.
     """
     small = summary if written else materialize(summary)
     if not on:
-        return rows.crossJoin(small)
+        packed = small.select(F.struct(*small.columns).alias("_row")).scalar()
+        return rows.withColumns({c: packed[c] for c in small.columns})
     return rows.join(small, list(on), how)

@@ -43,7 +43,7 @@ def quality_metrics(
     base = metrics if metrics is not None else outlet_metrics(enriched, keys)
     count = F.count_if(F.col("performance_flag") == UNDERPERFORMING).alias("underperforming_days")
     if not keys:
-        return base.crossJoin(enriched.agg(count))
+        return base.withColumn("underperforming_days", enriched.agg(count).scalar())
     return base.join(enriched.groupBy(*keys).agg(count), keys)
 
 

@@ -316,6 +316,30 @@ FROM (
            {r("100 * count(*) FILTER (WHERE performance_flag = 'Underperforming') / count(*)", 1)} AS pct_underperforming
     FROM published_daily GROUP BY outlet_id, year, quarter
 )""",
+    "outlet_missing_days": f"""WITH {CURRENT_DAILY_ROWS_CTE},{DISTINCT_LINES_CTE},
+reported AS (
+    SELECT DISTINCT outlet_id, sale_date FROM (
+        SELECT outlet_id,
+               CASE WHEN regexp_matches(trim(datum), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+                    THEN CAST(try_strptime(trim(datum), '%m/%d/%Y') AS DATE) END AS sale_date
+        FROM current_daily_rows
+        UNION ALL
+        SELECT outlet_id, sale_date FROM validated_lines
+    ) WHERE sale_date IS NOT NULL
+),
+span AS (SELECT min(sale_date) AS first_day, max(sale_date) AS last_day FROM reported),
+expected AS (
+    SELECT o.outlet_id, o.feed,
+           CAST(unnest(generate_series(greatest(o.opened_on, s.first_day),
+                                       least(coalesce(o.closed_on, s.last_day), s.last_day),
+                                       INTERVAL 1 DAY)) AS DATE) AS sale_date
+    FROM outlets o, span s
+    WHERE greatest(o.opened_on, s.first_day) <= least(coalesce(o.closed_on, s.last_day), s.last_day)
+)
+SELECT e.outlet_id, e.feed, CAST(year(e.sale_date) AS INTEGER) AS year, CAST(month(e.sale_date) AS INTEGER) AS month,
+       count(*) AS open_days, count(r.outlet_id) AS reported_days, count(*) - count(r.outlet_id) AS missing_days
+FROM expected e LEFT JOIN reported r ON e.outlet_id = r.outlet_id AND e.sale_date = r.sale_date
+GROUP BY ALL""",
     "late_line_restatement": f"""{FEED},
 lines_with_close AS (
     SELECT *, received_at >= CAST(date_trunc('month', sale_date) + INTERVAL 1 MONTH AS TIMESTAMP) AS late

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apotheca.config import PHARMACY
-from apotheca.operators import arrivals, dispense, portfolio, quality, reports, trends, uploads
+from apotheca.functions.calendar import parse_us_date
+from apotheca.operators import arrivals, coverage, dispense, portfolio, quality, reports, trends, uploads
 from apotheca.operators.enrich import enrich_daily
 from apotheca.plans.daily_job import DailyFrames, daily_frames, run_daily_job
 from apotheca.session import new_run_dir
@@ -481,3 +482,12 @@ def late_line_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, classes = _lines(spark, tables_dir)
     columns = (*dispense.ROLLUP_COLUMNS, "received_at")
     return dispense.late_line_restatement(dispense.validated_lines(lines, classes, columns))
+
+
+def outlet_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and month, open days without an upload row or a feed line, to chase missing files."""
+    current = uploads.current_daily_rows(_uploads(spark, tables_dir))
+    upload_days = current.select("outlet_id", parse_us_date("datum").alias("sale_date"))
+    feed_days = _valid_lines(spark, tables_dir).select("outlet_id", "sale_date")
+    reported = coverage.reported_days(upload_days, feed_days)
+    return coverage.outlet_missing_days(read_table(spark, tables_dir, "outlets"), reported)

@@ -127,3 +127,28 @@ def test_reconciliation_statuses(spark):
         "raw/b.csv": (1, 0, None, "not_notified"),
         "raw/stray.tmp": (0, 1, T0, "unknown_file"),
     }
+
+
+def test_missing_days_per_outlet_and_month(spark):
+    from apotheca.operators import coverage
+    from apotheca.sources.schemas import OUTLETS
+
+    d = dt.date
+    # Made-up outlets: one open throughout, one closing mid-span, one opening after the data ends.
+    outlets = spark.createDataFrame(
+        [
+            (1, "PH-1", "a", None, "daily_file", d(2010, 1, 1), None),
+            (2, "PH-2", "b", None, "pos_feed", d(2010, 1, 1), d(2020, 1, 3)),
+            (3, "PH-3", "c", None, "pos_feed", d(2030, 1, 1), None),
+        ],
+        OUTLETS,
+    )
+    reported = spark.createDataFrame(
+        [(1, d(2020, 1, 1)), (1, d(2020, 1, 5)), (2, d(2020, 1, 2)), (2, d(2020, 1, 4)), (1, None)],
+        "outlet_id bigint, sale_date date",
+    )
+    out = {
+        r.outlet_id: (r.year, r.month, r.open_days, r.reported_days, r.missing_days)
+        for r in coverage.outlet_missing_days(outlets, coverage.reported_days(reported)).collect()
+    }
+    assert out == {1: (2020, 1, 5, 2, 3), 2: (2020, 1, 3, 1, 2)}
