@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from apotheca.config import PHARMACY, PortfolioConfig
 from apotheca.functions.numeric import pct_change, round_half_up
+from apotheca.operators.joins import materialize
 
 DECLINING = "Declining"
 STRONG_GROWTH = "Strong Growth"
@@ -143,11 +144,36 @@ def quarterly_rank(published: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def annual_rank(outlet_yoy: DataFrame) -> DataFrame:
     """Rank outlets by annual sales within each year; ties share a rank, null sales rank last.
 
-    The ranked table has one row per outlet and year, so a year's partition is
-    bounded by the number of outlets, not by sales volume.
+    The rank is 1 + the number of the year's outlets with greater sales. It is
+    computed without gathering a year's outlets into one task:
+
+    1. range-partition the rows by (year, sales descending) and store them with
+       their partition id, so every later step sees the same partitions (equal
+       keys always land in the same range partition, so ties never straddle);
+    2. count rows per (partition, year) and turn the counts into an offset, the
+       rows of that year in earlier partitions, on that small table of
+       partitions times years;
+    3. the rank is the offset plus the rank within the (partition, year) slice.
     """
-    w = Window.partitionBy("year").orderBy(F.col("annual_sales").desc_nulls_last())
-    return outlet_yoy.select("outlet_id", "year", "annual_sales", F.rank().over(w).cast("int").alias("rank"))
+    order = [F.col("year").asc_nulls_first(), F.col("annual_sales").desc_nulls_last()]
+    placed = materialize(
+        outlet_yoy.select("outlet_id", "year", "annual_sales")
+        .repartitionByRange(*order)
+        .withColumn("_part", F.spark_partition_id()),
+        "annual_rank",
+    )
+    counts = placed.groupBy("_part", "year").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("year").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("_part").alias("_o_part"),
+        F.col("year").alias("_o_year"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    local = F.rank().over(Window.partitionBy("_part", "year").orderBy(F.col("annual_sales").desc_nulls_last()))
+    # A null year is a year of its own, so the offsets join null-safely.
+    same_slice = (F.col("_part") == F.col("_o_part")) & F.col("year").eqNullSafe(F.col("_o_year"))
+    ranked = placed.withColumn("_local", local).join(offsets, same_slice)
+    return ranked.select("outlet_id", "year", "annual_sales", (F.col("_offset") + F.col("_local")).cast("int").alias("rank"))
 
 
 MONTHLY_SUMMARY_CTE = """

@@ -80,3 +80,25 @@ def test_picks_break_ties_early(spark):
     empty = yoy.where(F.lit(False))
     assert reports.peak_year(empty).count() == 0
     assert reports.best_growth(empty).collect()[0].best_growth_pct is None
+
+
+def test_annual_rank_matches_a_plain_rank(spark):
+    from pyspark.sql import Window
+
+    # Made-up yearly sales with ties, nulls and many outlets, spread over several range partitions.
+    rows = [(o, y, None if (o * (y or 3)) % 17 == 0 else float((o * 7 + (y or 3)) % 23)) for o in range(1, 120) for y in (2019, 2020, None)]
+    df = spark.createDataFrame(rows, "outlet_id bigint, year int, annual_sales double").repartition(7)
+    plain = Window.partitionBy("year").orderBy(F.col("annual_sales").desc_nulls_last())
+    expected = sorted(
+        (r.outlet_id, r.year or 0, r["rank"])
+        for r in df.select("outlet_id", "year", F.rank().over(plain).alias("rank")).collect()
+    )
+    # Keep every range partition, so ranks must combine across partitions through the offsets.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        actual = sorted((r.outlet_id, r.year or 0, r["rank"]) for r in trends.annual_rank(df).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert actual == expected
