@@ -128,9 +128,14 @@ def run_daily_job(
     write_table(quality_report(enriched, keys, config, metrics), run.paths["quality_report"])
     write_table(quality_gate(run.table("quality_report"), ("outlet_id",), config), run.paths["quality_gate"])
 
-    write_table(publishable_rows(enriched, run.table("quality_gate"), gate_written=True), run.paths["daily_enriched"])
-    write_table(monthly_summary(run.table("daily_enriched"), ("outlet_id",), config), run.paths["monthly_summary"])
-    write_table(mom_trends(run.table("monthly_summary"), ("outlet_id",), config), run.paths["mom_trends"])
+    by_period = ("outlet_id", "year", "month")
+    write_table(
+        publishable_rows(enriched, run.table("quality_gate"), gate_written=True),
+        run.paths["daily_enriched"],
+        sort_by=("outlet_id", "sale_date"),
+    )
+    write_table(monthly_summary(run.table("daily_enriched"), keys, config), run.paths["monthly_summary"], sort_by=by_period)
+    write_table(mom_trends(run.table("monthly_summary"), keys, config), run.paths["mom_trends"], sort_by=by_period)
 
     if register:
         register_tables(spark, {n: run.paths[n] for n in PUBLISHED_TABLES})

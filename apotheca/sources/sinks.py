@@ -7,12 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> None:
     """Replace the whole Parquet table at ``path``.
 
     The write is an overwrite, so a rerun on the same input leaves the same
     table. ``partition_by`` lays the table out for partition pruning.
+    ``sort_by`` sorts rows within each write task (no shuffle), so the Parquet
+    min/max statistics of those columns let readers skip row groups.
     """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         # A static overwrite replaces every partition, even under dynamic mode.
