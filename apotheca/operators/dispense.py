@@ -44,8 +44,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _class_codes(drug_classes: DataFrame) -> DataFrame:
-    """The known class codes. The class table is a few rows on disk, so the planner broadcasts it."""
-    return drug_classes.select(F.col("class_code").alias("_known_code")).distinct()
+    """The known class codes, one row each (the class table holds each code once).
+
+    The class table is a few rows on disk, so the planner broadcasts it.
+    """
+    return drug_classes.select(F.col("class_code").alias("_known_code"))
 
 
 def classify_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def streaming_daily_sums(
     config: PortfolioConfig = PHARMACY,
 ) -> DataFrame:
     """The streaming aggregation: distinct valid lines summed per outlet and sale day."""
-    codes = drug_classes.select(F.col("class_code").alias("_known_code")).distinct()
+    codes = drug_classes.select(F.col("class_code").alias("_known_code"))
     # Watermarks need a zoned timestamp; the session-zone reading of received_at keeps its order.
     needed = lines_stream.select("line_id", "outlet_id", "sold_at", "received_at", "class_code", "quantity")
     arrival = needed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
