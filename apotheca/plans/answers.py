@@ -488,6 +488,7 @@ def outlet_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per outlet and month, open days without an upload row or a feed line, to chase missing files."""
     current = uploads.current_daily_rows(_uploads(spark, tables_dir))
     upload_days = current.select("outlet_id", parse_us_date("datum").alias("sale_date"))
-    feed_days = _valid_lines(spark, tables_dir).select("outlet_id", "sale_date")
+    lines, classes = _lines(spark, tables_dir)
+    feed_days = dispense.valid_line_days(lines, classes)
     reported = coverage.reported_days(upload_days, feed_days)
     return coverage.outlet_missing_days(read_table(spark, tables_dir, "outlets"), reported)
