@@ -112,3 +112,34 @@ def risk_quarters(
 def dominant_group_days(published: DataFrame, keys: Sequence[str] = ("outlet_id",)) -> DataFrame:
     """Days each therapy group dominated, per key and year."""
     return published.groupBy(*keys, "year", "dominant_therapy").agg(F.count(F.lit(1)).alias("days"))
+
+
+def class_mix_shift(published: DataFrame, keys: Sequence[str] = ("outlet_id",), config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Per key, year and drug class: units, share of the year's units, and the change in share.
+
+    Units are sums of the class column ignoring nulls, at 2 dp; the share is
+    100 * units / the year's units over all classes, from unrounded sums, at
+    1 dp. ``prev_share_pct`` is the share in the previous year row of the same
+    class (a missing year is skipped); the change is in percentage points.
+    Rows with null year are left out. The share window spans the classes of
+    one year and the change window the years of one class, so both stay small.
+    """
+    keys = list(keys)
+    yearly = (
+        published.where(F.col("year").isNotNull())
+        .groupBy(*keys, "year")
+        .agg(*[F.sum(m).alias(m.upper()) for m in config.measures])
+    )
+    long = yearly.unpivot([*keys, "year"], [m.upper() for m in config.measures], "class_code", "_units")
+    year_total = F.sum("_units").over(Window.partitionBy(*keys, "year"))
+    shares = long.withColumn("_share", F.try_divide(F.lit(100) * F.col("_units"), year_total))
+    previous = F.lag("_share").over(Window.partitionBy(*keys, "class_code").orderBy("year"))
+    return shares.select(
+        *keys,
+        "year",
+        "class_code",
+        round_half_up("_units", 2).alias("units"),
+        round_half_up("_share", 1).alias("share_pct"),
+        round_half_up(previous, 1).alias("prev_share_pct"),
+        round_half_up(F.col("_share") - previous, 1).alias("share_change_pts"),
+    )

@@ -340,6 +340,30 @@ SELECT e.outlet_id, e.feed, CAST(year(e.sale_date) AS INTEGER) AS year, CAST(mon
        count(*) AS open_days, count(r.outlet_id) AS reported_days, count(*) - count(r.outlet_id) AS missing_days
 FROM expected e LEFT JOIN reported r ON e.outlet_id = r.outlet_id AND e.sale_date = r.sale_date
 GROUP BY ALL""",
+    "class_mix_shift": f"""{PUBLISHED},
+class_years AS (
+    SELECT outlet_id, year, sum(m01ab) AS m01ab, sum(m01ae) AS m01ae, sum(n02ba) AS n02ba, sum(n02be) AS n02be, sum(n05b) AS n05b, sum(n05c) AS n05c, sum(r03) AS r03, sum(r06) AS r06
+    FROM published_daily WHERE year IS NOT NULL GROUP BY outlet_id, year
+),
+class_long AS (
+        SELECT outlet_id, year, 'M01AB' AS class_code, m01ab AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'M01AE' AS class_code, m01ae AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'N02BA' AS class_code, n02ba AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'N02BE' AS class_code, n02be AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'N05B' AS class_code, n05b AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'N05C' AS class_code, n05c AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'R03' AS class_code, r03 AS u FROM class_years
+        UNION ALL SELECT outlet_id, year, 'R06' AS class_code, r06 AS u FROM class_years
+),
+class_shares AS (
+    SELECT *, 100 * u / NULLIF(sum(u) OVER (PARTITION BY outlet_id, year), 0) AS share FROM class_long
+),
+class_prev AS (
+    SELECT *, lag(share) OVER (PARTITION BY outlet_id, class_code ORDER BY year) AS prev FROM class_shares
+)
+SELECT outlet_id, year, class_code, {r("u", 2)} AS units, {r("share", 1)} AS share_pct,
+       {r("prev", 1)} AS prev_share_pct, {r("share - prev", 1)} AS share_change_pts
+FROM class_prev""",
     "late_line_restatement": f"""{FEED},
 lines_with_close AS (
     SELECT *, received_at >= CAST(date_trunc('month', sale_date) + INTERVAL 1 MONTH AS TIMESTAMP) AS late

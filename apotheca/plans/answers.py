@@ -492,3 +492,8 @@ def outlet_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed_days = dispense.valid_line_days(lines, classes)
     reported = coverage.reported_days(upload_days, feed_days)
     return coverage.outlet_missing_days(read_table(spark, tables_dir, "outlets"), reported)
+
+
+def class_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published outlet and year, each drug class's share of units and its change from the year before."""
+    return portfolio.class_mix_shift(_published(spark, tables_dir), OUTLET)
