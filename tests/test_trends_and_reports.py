@@ -102,3 +102,24 @@ def test_annual_rank_matches_a_plain_rank(spark):
     finally:
         spark.conf.set(key, before)
     assert actual == expected
+
+
+def test_class_mix_shift_compares_with_the_previous_year_row(spark):
+    from apotheca.operators import portfolio
+
+    # Made-up published days: 2019 and 2021 only (2020 missing), plus a day with no typed year.
+    rows = [
+        upload_row(datum="1/2/2019", measures=(3, 1, 0, 0, 0, 0, 0, 0), year="2019", month="1", upload_id=1),
+        upload_row(datum="1/2/2021", measures=(1, 1, 0, 0, 0, 0, 0, 2), year="2021", month="1", upload_id=2),
+        upload_row(datum="1/3/2021", measures=(None, 0, 0, 0, 0, 0, 0, 0), year="2021", month="1", upload_id=3),
+        upload_row(datum="1/4/2021", measures=(9, 9, 9, 9, 9, 9, 9, 9), year="bad", month="1", upload_id=4),
+    ]
+    published = enrich_daily(uploads_df(spark, rows))
+    out = {
+        (r.year, r.class_code): (r.units, r.share_pct, r.prev_share_pct, r.share_change_pts)
+        for r in portfolio.class_mix_shift(published).collect()
+    }
+    assert out[(2019, "M01AB")] == (3.0, 75.0, None, None)
+    assert out[(2021, "M01AB")] == (1.0, 25.0, 75.0, -50.0)
+    assert out[(2021, "R06")] == (2.0, 50.0, 0.0, 50.0)
+    assert {y for y, _ in out} == {2019, 2021}
