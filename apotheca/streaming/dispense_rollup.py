@@ -87,7 +87,11 @@ def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
 def merge_batch(updates: DataFrame, batch_id: int, out_dir: str, config: PortfolioConfig = PHARMACY) -> None:
     """Replace the changed outlet-days in the table, rewriting only the months they fall in."""
     spark = updates.sparkSession
-    changed = _daily_layout(updates, config)
+    # The batch is read several times below; storing it first runs the stateful
+    # operators exactly once per batch (state stores load each partition once).
+    changed_path = f"{out_dir.rstrip('/')}/_staging/changed"
+    _daily_layout(updates, config).write.mode("overwrite").parquet(changed_path)
+    changed = spark.read.parquet(changed_path)
     months = changed.select("year", "month").distinct()
     try:
         existing = read_rollup(spark, out_dir).join(months, ["year", "month"], "left_semi")
