@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apotheca.llm import mixing, quality, secret_scan, token_counts
+from apotheca.llm import license_match, mixing, quality, secret_scan, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +54,33 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of documents with sources weighted by the root of their size; a row per copy."""
     docs = documents(spark, folder)
     return mixing.mix_sources(docs, mixing.tempered_weights(docs), copy="copy")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in each text, with labels and the best template's covered share."""
+    found = license_match.find_licenses(documents(spark, folder).select("doc_id", "text")).select("doc_id", "licenses.*")
+    starts = F.transform("places", lambda p: p["start"])
+    named = F.transform("places", lambda p: p["label"])
+    covered = F.transform("spans", lambda s: s["label"])
+    share = F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.concat(named, covered)).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(share).alias("score"),
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each text by a model fitted without the fifth of the documents held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.train_toxicity(docs.where(~held_out), labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model, into="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
