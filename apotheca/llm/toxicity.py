@@ -102,20 +102,22 @@ def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     return ToxicityModel(base, both, weights)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: bool, rows: int, text: str = "text", max_bytes: int = 32_768) -> list[str]:
-    """At most ``rows`` whole texts with a label, drawn by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text: str = "text", max_bytes: int = 32_768) -> tuple[list[str], list[str]]:
+    """Whole texts of at most ``rows`` toxic and ``rows`` ordinary documents, drawn by a hash of the id.
 
-    The bound keeps what reaches the driver small: rows times ``max_bytes``.
+    The ids are drawn first, so only their texts move. What reaches the driver stays under
+    twice ``rows`` times ``max_bytes``; longer texts aren't learned from.
     """
-    chosen = labels.where(F.col("toxic") == int(toxic)).select("doc_id").distinct()
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
+    draw = lambda label: marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", text_of(docs, text).alias("sampled")).where(F.octet_length("sampled").between(1, max_bytes))
-    drawn = texts.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "sampled").limit(rows)
-    return [r.sampled for r in drawn.collect()]
+    found = sorted(tuple(r) for r in texts.join(F.broadcast(draw(0).union(draw(1))), "doc_id").select(F.xxhash64("doc_id"), "sampled", "toxic").collect())
+    return [t for _, t, toxic in found if toxic], [t for _, t, toxic in found if not toxic]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> ToxicityModel:
     """Fit a model on at most ``rows`` labelled documents of each class."""
-    return fit_toxicity(labelled_sample(docs, labels, True, rows), labelled_sample(docs, labels, False, rows))
+    return fit_toxicity(*labelled_sample(docs, labels, rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
