@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apotheca.llm import license_match, mixing, quality, secret_scan, token_counts, toxicity
+from apotheca.llm import license_match, mixing, quality, secret_scan, template_leaks, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs.where(~held_out), labels.where(~held_out))
     scored = toxicity.score_toxicity(docs, model, into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, one row per document and question."""
+    return template_leaks.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
