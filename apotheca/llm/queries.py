@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apotheca.llm import license_match, mixing, quality, secret_scan, template_leaks, token_counts, toxicity
+from apotheca.llm import license_match, mixing, near_duplicates, quality, secret_scan, template_leaks, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +89,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, one row per document and question."""
     return template_leaks.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more."""
+    return near_duplicates.near_duplicates(documents(spark, folder), similarity=0.85)
