@@ -41,6 +41,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has few of them.
+
+    Beyond that the table stays as it is, and joins shuffle both sides.
+    """
+    return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
 def text_of(df: DataFrame, name: str) -> Column:
     """A text column with nulls as empty texts."""
     return F.coalesce(column(df, name).cast("string"), F.lit(""))

@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from apotheca.llm import textscan
 from apotheca.llm.components import connected_components
-from apotheca.llm.frames import column, free_name, stored, text_of
+from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, text_of
 
 SHINGLE = 5
 SKETCH = 32
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entries = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.max("size").alias("size"), F.max("sketch").alias("sketch")), "shingle-sets")
     work = stored(_work(_families(entries, share)), "near-duplicate-work")
     texts = docs.select(column(docs, doc_id).cast("long").alias("rep"), text_of(docs, text).alias("text"))
-    groups = connected_components(_links(work.join(texts, "rep"), share))
+    groups = connected_components(_links(texts.join(broadcast_if_small(work), "rep"), share))
     named = entries.join(groups.withColumnRenamed("a", "rep"), "rep", "left").select("set_a", "set_b", F.coalesce("b", "rep").alias("group"))
     found = sketched.join(named, ["set_a", "set_b"], "left")
     component = F.when(F.col("size") > 0, F.col("group")).otherwise(F.col("doc_id"))
@@ -202,4 +202,5 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) ->
     """One document of each group of near duplicates, with its columns as they were."""
     gone = free_name(docs, "_gone")
     dropped = near_duplicates(docs, doc_id, **options).where(~F.col("kept")).select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(stored(dropped, "near-duplicates"), column(docs, doc_id).cast("long") == F.col(gone), "left_anti")
+    dropped = broadcast_if_small(stored(dropped, "near-duplicates"))
+    return docs.join(dropped, column(docs, doc_id).cast("long") == F.col(gone), "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from apotheca.llm import textscan
-from apotheca.llm.frames import column, free_name, stored, text_of
+from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, text_of
 
 WINDOW = 8
 PICKED_FROM = 6  # windows in a row of which one is picked
@@ -118,10 +118,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     items = benchmark.select(column(benchmark, item_id).alias("item_id"), text_of(benchmark, text).alias("question"))
     asked = stored(items.select("item_id", F.explode(_fingerprints("question")).alias("picked")).distinct(), "benchmark-windows")
     windows = texts.select("doc_id", F.explode(_fingerprints("text")).alias("picked"))
-    # files tell the planner how few pairs there are before it decides how to fetch their texts
     near = stored(windows.join(asked, "picked").select(F.col("doc_id").alias("of"), "item_id").distinct(), "benchmark-pairs")
-    asked_by = near.join(items.withColumnRenamed("item_id", "asked"), F.col("item_id").eqNullSafe(F.col("asked")))
-    pairs = texts.join(asked_by, F.col("doc_id").eqNullSafe(F.col("of"))).select("doc_id", "text", "item_id", "question")
+    questions = items.withColumnRenamed("item_id", "asked")
+    found = texts.join(broadcast_if_small(near), F.col("doc_id").eqNullSafe(F.col("of")))
+    pairs = found.join(questions, F.col("item_id").eqNullSafe(F.col("asked"))).select("doc_id", "text", "item_id", "question")
 
     names = ["doc_id", "item_id", "n_words", "n_changed", "n_asked"]
 
@@ -136,8 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
 
     kinds = dict(pairs.dtypes)
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, n_words long, n_changed long, n_asked long"
-    found = pairs.mapInArrow(read, schema)
-    leaked = found.where(F.col("n_words") >= F.least(F.lit(LEAST_RUN), F.col("n_asked")))
+    leaked = pairs.mapInArrow(read, schema).where(F.col("n_words") >= F.least(F.lit(LEAST_RUN), F.col("n_asked")))
     return leaked.groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min("n_changed").alias("n_changed"))
 
 
@@ -153,4 +152,4 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     key = free_name(docs, "_text_key")
     keyed = docs.withColumn(key, F.md5(text_of(docs, text)))
     leaked = stored(find_leaks(keyed, benchmark, doc_id=key, text=text).select(F.col("doc_id").alias(key)).distinct(), "leaked-texts")
-    return keyed.join(leaked, key, "left_anti").select(*[column(keyed, c) for c in docs.columns])
+    return keyed.join(broadcast_if_small(leaked), key, "left_anti").select(*[column(keyed, c) for c in docs.columns])
