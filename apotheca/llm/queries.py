@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apotheca.llm import license_match, mixing, near_duplicates, quality, secret_scan, template_leaks, token_counts, toxicity
+from apotheca.llm import exact_repeats, license_match, mixing, near_duplicates, quality, secret_scan, template_leaks, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +94,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more."""
     return near_duplicates.near_duplicates(documents(spark, folder), similarity=0.85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without passages of 100 bytes that occurred earlier."""
+    left = exact_repeats.remove_repeats(documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
