@@ -158,16 +158,15 @@ def _compare_shards(cut: DataFrame) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.RecordBatch:
         known = table.column("piece").is_null().to_numpy()
-        spans = [tuple(r.values()) for r in table.filter(pa.array(known)).select(_SPAN.names).to_pylist()]
-        rest = table.filter(pa.array(~known))
-        shard, prints, doc, start, end = (rest.column(k).to_numpy() for k in range(5))
-        earliest, later = _earliest([prints, shard], doc, start)
-        spans += zip(doc[later].tolist(), start[later].tolist(), end[later].tolist())
-        own = np.flatnonzero(earliest)
+        shard, prints, doc, start, end = (table.column(k).to_numpy() for k in range(5))
+        earliest, later = _earliest([known, prints, shard], doc, start)
+        gone = known | later
+        own = np.flatnonzero(earliest & ~known)
         own = own[textscan.repeated(shard[own])]  # a piece alone in its shard has nothing to be compared with
-        if len(own):
-            spans += repeated_strings(rest.column("piece").take(pa.array(own)).to_pylist(), doc[own], start[own])
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*spans) if spans else [()] * 3)], schema=_SPAN)
+        found = list(repeated_strings(table.column("piece").take(pa.array(own)).to_pylist(), doc[own], start[own])) if len(own) else []
+        more = np.array(found, np.int64).reshape(-1, 3)
+        columns = [np.concatenate((c[gone], more[:, k])) for k, c in enumerate((doc, start, end))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_SPAN)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

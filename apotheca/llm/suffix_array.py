@@ -2,70 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
 
-def _induce(text: list[int], smaller: list[bool], sizes: np.ndarray, seeds: Sequence[int]) -> list[int]:
-    """Order all suffixes from the order of some that begin a rise: first those that fall, then the rest."""
-    order = [-1] * len(text)
-    ends = np.cumsum(sizes)
+def _induce(text: np.ndarray, smaller: np.ndarray, seeds: list[int]) -> np.ndarray:
+    """Order all suffixes from the order of those that begin a rise: first those that fall, then the rest."""
+    n, ends = len(text), np.cumsum(np.bincount(text))
+    before = np.append(0, text[:-1]).tolist()
+    # what stands before a suffix; the entry at the end answers for places not filled yet
+    falls = [False, *(~smaller[:-1]).tolist(), False]
+    rises = [False, *smaller[:-1].tolist(), False]
+    order = [-1] * n
     tails = ends.tolist()
-    for at in reversed(seeds):
-        tails[text[at]] -= 1
-        order[tails[text[at]]] = at
-    heads = (ends - sizes).tolist()
-    for at in order:  # grows ahead of the loop
-        if at > 0 and not smaller[at - 1]:
-            c = text[at - 1]
-            order[heads[c]] = at - 1
-            heads[c] += 1
+    for at, symbol in zip(reversed(seeds), text[seeds[::-1]].tolist()):
+        tails[symbol] -= 1
+        order[tails[symbol]] = at
+    heads = (ends - np.bincount(text)).tolist()
+    for at in order:  # filled ahead of the loop
+        if falls[at]:
+            symbol = before[at]
+            order[heads[symbol]] = at - 1
+            heads[symbol] += 1
     tails = ends.tolist()
-    for rank in range(len(text) - 1, -1, -1):
-        at = order[rank]
-        if at > 0 and smaller[at - 1]:
-            c = text[at - 1]
-            tails[c] -= 1
-            order[tails[c]] = at - 1
-    return order
+    for at in reversed(order):
+        if rises[at]:
+            symbol = before[at]
+            tails[symbol] -= 1
+            order[tails[symbol]] = at - 1
+    return np.array(order)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start of every suffix in order. The last symbol must be 0 and occur nowhere else.
 
     Suffixes are smaller or larger than the one after them. Those that are smaller after a
-    larger one split the text; the pieces between are sorted by induction and named, the
-    shorter text of names is sorted the same way, and its order induces that of all.
+    larger one split the text. The pieces between are sorted and named, the shorter text of
+    names is sorted in the same way, and its order induces that of all suffixes.
     """
     n = len(text)
     if n == 1:
         return np.zeros(1, np.int64)
     differs = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
     turn = differs[np.searchsorted(differs, np.arange(n))]  # where the run of equal symbols ends
-    rises = np.append(text[1:] > text[:-1], True)[turn]
-    rises[-1] = True
-    splits = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
-    symbols, smaller, sizes = text.tolist(), rises.tolist(), np.bincount(text)
+    smaller = np.append(text[1:] > text[:-1], True)[turn]
+    splits = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
 
-    seeds = splits.tolist()
-    if len(seeds) > 1:
-        order = np.array(_induce(symbols, smaller, sizes, seeds))
-        is_split = np.zeros(n, bool)
-        is_split[splits] = True
-        ranked = order[is_split[order]].tolist()
-        follows = dict(zip(seeds, [*seeds[1:], n - 1]))
-        names, name, last = np.zeros(n, np.int64), 0, symbols[ranked[0] : follows[ranked[0]] + 1]
-        for at in ranked[1:]:
-            piece = symbols[at : follows[at] + 1]
-            if piece != last:
-                name, last = name + 1, piece
-            names[at] = name
-        if name + 1 < len(seeds):
-            seeds = splits[suffix_array(names[splits])].tolist()
-        else:
-            seeds = ranked
-    return np.array(_induce(symbols, smaller, sizes, seeds))
+    # A piece ends with the first symbol of the next, on a rise. That sorts after a piece which
+    # has the same symbol there and then falls, hence the high end mark.
+    raw, at = text.astype(">u4").tobytes(), (4 * splits).tolist()
+    pieces = [raw[a : b + 4] + b"\xff" for a, b in zip(at, [*at[1:], at[-1]])]
+    names = {piece: k for k, piece in enumerate(sorted(set(pieces[:-1])), 1)}
+    named = np.array([*(names[piece] for piece in pieces[:-1]), 0])
+    order = np.argsort(named) if len(names) == len(named) - 1 else suffix_array(named)
+    return _induce(text, smaller, splits[order].tolist())
 
 
 def permuted_common_prefixes(text: bytes, order: np.ndarray) -> np.ndarray:
