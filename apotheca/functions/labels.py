@@ -21,9 +21,9 @@ def two_decimal_text(value: Column | str) -> Column:
 
 
 def percent_label(value: Column | str, signed: bool = False) -> Column:
-    """``12.3%``; the signed form adds ``+`` above zero and shows a dash for null."""
+    """``12.3%``, null for null; the signed form adds ``+`` above zero and shows a dash for null."""
     v = _col(value)
-    text = F.format_string("%.1f%%", v)
+    text = F.when(v.isNotNull(), F.format_string("%.1f%%", v))
     if not signed:
         return text
     return F.when(v.isNull(), F.lit("—")).when(v > 0, F.concat(F.lit("+"), text)).otherwise(text)

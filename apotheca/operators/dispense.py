@@ -170,7 +170,7 @@ def chain_daily_rollup(valid: DataFrame, config: PortfolioConfig = PHARMACY) ->
     Summed straight from the valid lines, which gives the same sums as adding
     the outlet days and saves the outlet-day shuffle.
     """
-    return daily_rollup(valid, ())
+    return daily_rollup(valid, (), config)
 
 
 def as_upload_rows(days: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:

@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (line ids, outlet-day sums) lives in RocksDB off the JVM heap,
     # and each micro-batch commits only a changelog of what it touched.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +24,36 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below a path, grouped by their header line.
+
+    Spark takes the first file's header for all files of one read, so files that order
+    their columns differently have to be read apart.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [sorted(r.files) for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
+
 def read_daily_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read daily sales CSV files with a header; extra columns are kept.
+    """Read daily sales CSV files with a header, matching columns by name; extra columns are kept.
 
     Without a schema the types are inferred, which costs a pass over the files;
-    production runs should pass one.
+    production runs should pass one. A column that a file lacks is null there.
     """
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    parts = []
+    for files in files_by_header(spark, path):
+        if schema is None:
+            parts.append(spark.read.csv(files, header=True, inferSchema=True))
+            continue
+        raw = spark.read.csv(files, header=True)
+        there = {c.lower() for c in raw.columns}
+        parts.append(raw.select(*[(F.col(f"`{f.name}`") if f.name.lower() in there else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema]))
+    if not parts:
+        return spark.createDataFrame([], schema or StructType())
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -80,7 +102,12 @@ def read_daily_csv_as_uploads(spark: SparkSession, path: str, outlet_id: int = 0
     a file replaced under the same name becomes a later upload of that file.
     Files without an ``outlet_id`` column belong to ``outlet_id``.
     """
-    raw = spark.read.options(header=True, inferSchema=False).csv(path)
+    parts = [_as_uploads(spark.read.csv(files, header=True), outlet_id) for files in files_by_header(spark, path)]
+    return functools.reduce(DataFrame.union, parts)
+
+
+def _as_uploads(raw: DataFrame, outlet_id: int) -> DataFrame:
+    """Rows of files with one header in the upload layout."""
     keyed = raw.select(*[F.col(f"`{c}`").alias(header_key(c)) for c in raw.columns], "_metadata")
     present = set(keyed.columns)
 

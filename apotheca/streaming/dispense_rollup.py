@@ -1,23 +1,15 @@
 """Maintain the outlet-day roll-up continuously from the point-of-sale feed.
 
-The stream arrives roughly in ``received_at`` order. Two stateful steps keep
-the roll-up exact:
-
-* Redelivered copies are dropped by a streaming de-duplication on ``line_id``.
-  Copies are identical, so they share ``received_at``; a watermark on
-  ``received_at`` lets the state of a line expire once the feed has moved on by
-  ``dedup_horizon``, which bounds the de-duplication state by the feed's disorder
-  rather than by its history.
-* Valid lines are summed per outlet and sale day in update mode. Lateness is a
-  property of ``sold_at`` versus ``received_at`` and is never a reason to drop
-  a line: there is no watermark on the sale day, so a line months late still
-  updates its day.
-
-Each micro-batch emits the changed outlet-days with their complete new sums.
-They are merged into a Parquet table partitioned by year and month: only the
-partitions a batch touches are rewritten (dynamic partition overwrite), from a
-staging copy of the merged rows. A replayed batch produces the same updates
-from the restored state, so the merge is idempotent.
+Lines come at least once, in any order and at any delay, and every line counts once:
+
+* Each micro-batch first stores its valid lines under its own batch id, partitioned by the
+  month of sale. A replayed batch replaces what it stored before.
+* The outlet-days it touched are then summed anew from all their stored lines, copies
+  dropped. Only the months of those days are read.
+
+Nothing expires, so no line can come too late, and the stream keeps no state. The new sums
+are merged into a Parquet table partitioned by year and month: only the partitions a batch
+touches are rewritten (dynamic partition overwrite), from a staging copy of the merged rows.
 """
 
 from __future__ import annotations
@@ -41,26 +33,25 @@ def staging_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/_staging/merge"
 
 
-def streaming_daily_sums(
-    lines_stream: DataFrame,
-    drug_classes: DataFrame,
-    dedup_horizon: str = "1 day",
-    config: PortfolioConfig = PHARMACY,
-) -> DataFrame:
-    """The streaming aggregation: distinct valid lines summed per outlet and sale day."""
+def lines_path(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/_lines"
+
+
+def valid_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
+    """Lines of a known class with a quantity and a time of sale, with their day and its month."""
     codes = drug_classes.select(F.col("class_code").alias("_known_code"))
-    # Watermarks need a zoned timestamp; the session-zone reading of received_at keeps its order.
-    needed = lines_stream.select("line_id", "outlet_id", "sold_at", "received_at", "class_code", "quantity")
-    arrival = needed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    unique = arrival.withWatermark("_arrival", dedup_horizon).dropDuplicates(["line_id", "_arrival"])
-    valid = (
-        unique.withColumn("_code", normalized_code(F.col("class_code")))
-        .join(codes, F.col("_code") == F.col("_known_code"))
-        .where(F.col("quantity").isNotNull())
-        .withColumn("sale_date", F.to_date("sold_at"))
+    return (
+        lines.select("line_id", "outlet_id", "quantity", normalized_code(F.col("class_code")).alias("code"), F.to_date("sold_at").alias("sale_date"))
+        .join(codes, F.col("code") == F.col("_known_code"))
+        .where("quantity is not null and sale_date is not null")
+        .select("line_id", "outlet_id", "quantity", "code", "sale_date", F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"))
     )
+
+
+def daily_sums(valid: DataFrame, config: PortfolioConfig = PHARMACY) -> DataFrame:
+    """Valid lines summed per outlet and sale day."""
     sums = [
-        F.sum(F.when(F.col("_code") == F.lit(m.upper()), F.col("quantity")).otherwise(F.lit(0.0))).alias(m)
+        F.sum(F.when(F.col("code") == F.lit(m.upper()), F.col("quantity")).otherwise(F.lit(0.0))).alias(m)
         for m in config.measures
     ]
     return valid.groupBy(*ROLLUP_KEYS).agg(*sums)
@@ -87,8 +78,7 @@ def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
 def merge_batch(updates: DataFrame, batch_id: int, out_dir: str, config: PortfolioConfig = PHARMACY) -> None:
     """Replace the changed outlet-days in the table, rewriting only the months they fall in."""
     spark = updates.sparkSession
-    # The batch is read several times below; storing it first runs the stateful
-    # operators exactly once per batch (state stores load each partition once).
+    # The changed days are read several times below; storing them sums them once.
     changed_path = f"{out_dir.rstrip('/')}/_staging/changed"
     _daily_layout(updates, config).write.mode("overwrite").parquet(changed_path)
     changed = spark.read.parquet(changed_path)
@@ -112,20 +102,29 @@ def merge_batch(updates: DataFrame, batch_id: int, out_dir: str, config: Portfol
     )
 
 
+def add_lines(lines: DataFrame, batch_id: int, out_dir: str, config: PortfolioConfig = PHARMACY) -> None:
+    """Store one batch of valid lines, then bring the outlet-days it touches up to date."""
+    spark, place = lines.sparkSession, ["sale_year", "sale_month"]
+    own = f"{lines_path(out_dir)}/batch_id={batch_id}"
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*place).parquet(own)
+    touched = spark.read.schema(lines.schema).parquet(own).select(*place, *ROLLUP_KEYS).distinct()
+    stored = spark.read.schema(lines.schema).parquet(lines_path(out_dir))
+    again = stored.join(touched, [*place, *ROLLUP_KEYS], "left_semi").dropDuplicates(["line_id"])
+    merge_batch(daily_sums(again, config), batch_id, out_dir, config)
+
+
 def start_dispense_rollup(
     lines_stream: DataFrame,
     drug_classes: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    dedup_horizon: str = "1 day",
     config: PortfolioConfig = PHARMACY,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start the streaming roll-up over a streaming DataFrame of dispense lines."""
-    sums = streaming_daily_sums(lines_stream, drug_classes, dedup_horizon, config)
     writer = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: merge_batch(df, bid, out_dir, config))
+        valid_lines(lines_stream, drug_classes)
+        .writeStream.foreachBatch(lambda df, bid: add_lines(df, bid, out_dir, config))
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:

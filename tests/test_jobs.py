@@ -13,7 +13,7 @@ from apotheca.operators import dispense, uploads
 from apotheca.plans.daily_job import run_daily_job
 from apotheca.sources.schemas import DAILY_UPLOADS, DISPENSE_LINES, YOY_GROWTH
 from apotheca.sources.sinks import export_csv
-from apotheca.sources.tables import read_daily_csv, read_result_csv
+from apotheca.sources.tables import read_daily_csv, read_daily_csv_as_uploads, read_result_csv
 from apotheca.streaming import dispense_rollup, refresh
 from tests.rows import T0, clean_month_rows, line_row, lines_df, upload_row, uploads_df
 from tests.test_feed_and_arrivals import _classes
@@ -184,3 +184,25 @@ def test_daily_csv_files_run_through_the_gated_job(spark):
     assert run.table("mom_trends").count() == 0
     clean = read_daily_csv_as_uploads(spark, folder).where("datum <> '#VALUE!'")
     assert run_daily_job(spark, clean, _tmp(), register=False).table("mom_trends").count() == 4
+
+
+def test_streaming_rollup_keeps_lines_far_out_of_order(spark, tmp_path):
+    """A line five days behind counts, and a copy in a later batch doesn't, restarts included."""
+    at = lambda day: dt.datetime(2020, 3, day, 12)
+    line = lambda k, day, units: line_row(k, quantity=units, code="m01ab ", sold_at=at(day), received_at=at(day))
+    landing, out, state = (str(tmp_path / n) for n in ("landing", "out", "state"))
+    for batch in ([line(1, 20, 1.0)], [line(2, 15, 2.0)], [line(1, 20, 1.0), line(3, 15, 4.0)]):
+        lines_df(spark, batch).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(DISPENSE_LINES).parquet(landing)
+        dispense_rollup.start_dispense_rollup(stream, _classes(spark), out, state, available_now=True).awaitTermination()
+    days = dispense_rollup.read_rollup(spark, out).select("sale_date", "m01ab").collect()
+    assert {(r.sale_date.day, r.m01ab) for r in days} == {(20, 1.0), (15, 6.0)} and len(days) == 2
+
+
+def test_daily_csv_columns_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("datum,M01AB,M01AE\n1/1/2020,1,8\n")
+    (tmp_path / "b.csv").write_text("M01AE,datum,M01AB\n9,1/2/2020,2\n")
+    inferred = read_daily_csv(spark, str(tmp_path))
+    assert {(r.datum, r.M01AB, r.M01AE) for r in inferred.collect()} == {("1/1/2020", 1, 8), ("1/2/2020", 2, 9)}
+    uploads = read_daily_csv_as_uploads(spark, str(tmp_path))
+    assert {(r.datum, r.m01ab, r.m01ae) for r in uploads.collect()} == {("1/1/2020", 1.0, 8.0), ("1/2/2020", 2.0, 9.0)}
