@@ -154,12 +154,18 @@ def rule_violations(enriched: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
         .select("outlet_id", "sale_date")
     )
-    duplicated = join_summary(base, dup_keys, ["outlet_id", "sale_date"], "left_semi").withColumn(
-        "rule", F.lit("duplicate_date")
+    marked = join_summary(base, dup_keys.withColumn("_repeated", F.lit(True)), ["outlet_id", "sale_date"], "left")
+    broken = F.array(
+        F.when(F.col("sale_date").isNull(), F.lit("null_date")),
+        F.when(F.col("total_daily_sales") < 0, F.lit("negative_total")),
+        F.when(F.col("_repeated"), F.lit("duplicate_date")),
     )
-    null_date = base.where(F.col("sale_date").isNull()).withColumn("rule", F.lit("null_date"))
-    negative = base.where(F.col("total_daily_sales") < 0).withColumn("rule", F.lit("negative_total"))
-    return null_date.unionByName(negative).unionByName(duplicated)
+    return marked.select(*base.columns, F.explode(F.array_compact(broken)).alias("rule"))
+
+
+def find_status_column(report: DataFrame) -> str | None:
+    """The first column whose name contains ``status`` in any letter case, or None."""
+    return next((c for c in report.columns if "status" in c.lower()), None)
 
 
 def status_counts(report: DataFrame, keys: Sequence[str] = (), status_col: str = "status") -> DataFrame:

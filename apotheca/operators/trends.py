@@ -141,39 +141,37 @@ def quarterly_rank(published: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return quarterly.withColumn("rank", rank.cast("int"))
 
 
-def annual_rank(outlet_yoy: DataFrame) -> DataFrame:
-    """Rank outlets by annual sales within each year; ties share a rank, null sales rank last.
-
-    The rank is 1 + the number of the year's outlets with greater sales. It is
-    computed without gathering a year's outlets into one task:
-
-    1. range-partition the rows by (year, sales descending) and store them with
-       their partition id, so every later step sees the same partitions (equal
-       keys always land in the same range partition, so ties never straddle);
-    2. count rows per (partition, year) and turn the counts into an offset, the
-       rows of that year in earlier partitions, on that small table of
-       partitions times years;
-    3. the rank is the offset plus the rank within the (partition, year) slice.
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Add ``rank``, 1 + the number of rows of the same keys that come earlier in ``order``.
+
+    It is computed without gathering the rows of one key into one task:
+
+    1. range-partition the rows by keys and order and store them with their partition id,
+       so every later step sees the same partitions (equal values always land in the same
+       range partition, so ties never straddle);
+    2. count rows per partition and key and turn the counts into an offset, the key's rows
+       in earlier partitions, on that small table;
+    3. the rank is the offset plus the rank within the partition's slice of the key.
     """
-    order = [F.col("year").asc_nulls_first(), F.col("annual_sales").desc_nulls_last()]
-    placed = materialize(
-        outlet_yoy.select("outlet_id", "year", "annual_sales")
-        .repartitionByRange(*order)
-        .withColumn("_part", F.spark_partition_id()),
-        "annual_rank",
-    )
-    counts = placed.groupBy("_part", "year").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("year").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    by_key = [F.col(k).asc_nulls_first() for k in keys]
+    placed = materialize(rows.repartitionByRange(*by_key, order).withColumn("_part", F.spark_partition_id()), "ranks")
+    counts = placed.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col("_part").alias("_o_part"),
-        F.col("year").alias("_o_year"),
+        *[F.col(k).alias(f"_o_{k}") for k in ("_part", *keys)],
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
     )
-    local = F.rank().over(Window.partitionBy("_part", "year").orderBy(F.col("annual_sales").desc_nulls_last()))
-    # A null year is a year of its own, so the offsets join null-safely.
-    same_slice = (F.col("_part") == F.col("_o_part")) & F.col("year").eqNullSafe(F.col("_o_year"))
+    local = F.rank().over(Window.partitionBy("_part", *keys).orderBy(order))
+    same_slice = F.col("_part") == F.col("_o__part")
+    for k in keys:  # a null key is a key of its own
+        same_slice &= F.col(k).eqNullSafe(F.col(f"_o_{k}"))
     ranked = placed.withColumn("_local", local).join(offsets, same_slice)
-    return ranked.select("outlet_id", "year", "annual_sales", (F.col("_offset") + F.col("_local")).cast("int").alias("rank"))
+    return ranked.select(*rows.columns, (F.col("_offset") + F.col("_local")).cast("int").alias("rank"))
+
+
+def annual_rank(outlet_yoy: DataFrame) -> DataFrame:
+    """Rank outlets by annual sales within each year; ties share a rank, null sales rank last."""
+    return rank_within(outlet_yoy.select("outlet_id", "year", "annual_sales"), ("year",), F.col("annual_sales").desc_nulls_last())
 
 
 MONTHLY_SUMMARY_CTE = """

@@ -9,9 +9,10 @@ its summary row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from apotheca.functions.calendar import parse_us_date
 from apotheca.operators.joins import join_summary
 
 
@@ -79,6 +80,29 @@ def superseded_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def merge_corrections(uploads: DataFrame) -> DataFrame:
+    """Current rows with ``sale_date``, each outlet's day taken from the latest upload that reports it.
+
+    Equal rows of that upload become one; rows that differ all stay, for the gate to stop.
+    Rows without a date stay as they are, repeats included. They are spread by their content,
+    so an outlet with many of them isn't gathered in one task.
+    """
+    latest = latest_uploads(uploads).withColumnRenamed("upload_time", "_time")
+    rows = join_summary(uploads, latest, ["source_file", "upload_id"]).withColumn("sale_date", parse_us_date("datum"))
+    rows = rows.withColumn("_spread", F.when(F.col("sale_date").isNull(), F.xxhash64(*uploads.columns)))
+    newest = Window.partitionBy("outlet_id", "sale_date", "_spread").orderBy(F.desc("_time"), F.desc("upload_id"), F.desc("source_file"))
+    kept = rows.withColumn("_place", F.rank().over(newest)).where("sale_date is null or _place = 1")
+    columns = [*uploads.columns, "sale_date"]
+    counted = kept.groupBy(*columns, "_spread").agg(F.count("*").alias("_rows"))
+    return counted.select(*columns, F.expr("explode(sequence(1, if(sale_date is null, _rows, 1)))").alias("_row")).drop("_row")
+
+
+def future_dated_rows(current: DataFrame) -> DataFrame:
+    """Current rows dated later than the day they were uploaded, which can't have been sold yet."""
+    dated = current.select("outlet_id", "source_file", "uploaded_at", "datum", parse_us_date("datum").alias("sale_date"))
+    return dated.where(F.col("sale_date") > F.to_date("uploaded_at"))
+
+
 # Reference SQL (DuckDB) for the current rows: the CTE is reused by later stages.
 CURRENT_DAILY_ROWS_CTE = """
 upload_times AS (

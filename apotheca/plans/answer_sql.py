@@ -179,6 +179,28 @@ current_daily_rows AS (
 FEED = f"WITH {DISTINCT_LINES_CTE},{DISPENSE_ROLLUP_CTE}"
 FEED_PUBLISHED = f"{FEED},{FEED_AS_CURRENT_ROWS},{DAILY_ENRICHED_CTE},{QUALITY_REPORT_CTE},{QUALITY_GATE_CTE}"
 
+US_DATE_SQL = """CASE WHEN regexp_matches(trim(datum), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+    THEN CAST(try_strptime(trim(datum), '%m/%d/%Y') AS DATE) END"""
+UPLOAD_COLUMNS = """upload_id, source_file, uploaded_at, outlet_id, datum,
+    m01ab, m01ae, n02ba, n02be, n05b, n05c, r03, r06, year_text, month_text, weekday_name"""
+# The current rows of both feeds in one relation.
+ALL_FEEDS = ",".join([
+    f"{FEED},{CURRENT_DAILY_ROWS_CTE}".replace("current_daily_rows AS", "uploaded_rows AS"),
+    FEED_AS_CURRENT_ROWS.replace("current_daily_rows AS", "feed_rows AS"),
+    f"""
+current_daily_rows AS (
+    SELECT {UPLOAD_COLUMNS} FROM uploaded_rows UNION ALL SELECT {UPLOAD_COLUMNS} FROM feed_rows
+)""",
+    DAILY_ENRICHED_CTE,
+    QUALITY_REPORT_CTE,
+    QUALITY_GATE_CTE,
+])
+DRIVER_MONTHS = "\n    UNION ALL ".join(
+    f"SELECT outlet_id, year, month, '{label}' AS therapy, coalesce(sum({total}), 0) AS amount "
+    f"FROM published_daily WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY outlet_id, year, month"
+    for label, total in GROUPS
+)
+
 ANSWER_SQL = {
     "current_daily_rows": CURRENT_DAILY_ROWS_SQL,
     "superseded_uploads": SUPERSEDED_UPLOADS_SQL,
@@ -319,10 +341,9 @@ FROM (
     "outlet_missing_days": f"""WITH {CURRENT_DAILY_ROWS_CTE},{DISTINCT_LINES_CTE},
 reported AS (
     SELECT DISTINCT outlet_id, sale_date FROM (
-        SELECT outlet_id,
-               CASE WHEN regexp_matches(trim(datum), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
-                    THEN CAST(try_strptime(trim(datum), '%m/%d/%Y') AS DATE) END AS sale_date
-        FROM current_daily_rows
+        SELECT outlet_id, sale_date
+        FROM (SELECT *, {US_DATE_SQL} AS sale_date FROM current_daily_rows)
+        WHERE uploaded_at IS NULL OR sale_date <= CAST(uploaded_at AS DATE)
         UNION ALL
         SELECT outlet_id, sale_date FROM validated_lines
     ) WHERE sale_date IS NOT NULL
@@ -384,4 +405,75 @@ SELECT CAST(year AS VARCHAR) || ' ' || quarter AS period, bad_days, total_days,
        printf('%.1f%%', pct_underperforming) AS rate
 FROM underperformance_by_quarter WHERE year IS NOT NULL
 ORDER BY pct_underperforming DESC NULLS LAST, year, quarter LIMIT 5""",
+    "future_dated_rows": f"""WITH {CURRENT_DAILY_ROWS_CTE}
+SELECT outlet_id, source_file, uploaded_at, datum, sale_date
+FROM (SELECT *, {US_DATE_SQL} AS sale_date FROM current_daily_rows)
+WHERE sale_date > CAST(uploaded_at AS DATE)""",
+    "like_for_like_growth": f"""{PUBLISHED}
+SELECT CAST(year(c.sale_date) AS INTEGER) AS year, count(*) AS comparable_days,
+       {r("sum(c.total_daily_sales)", 2)} AS comparable_sales, {r("sum(p.total_daily_sales)", 2)} AS prev_sales,
+       {r("(sum(c.total_daily_sales) - sum(p.total_daily_sales)) / NULLIF(sum(p.total_daily_sales), 0) * 100", 1)} AS growth_pct
+FROM published_daily c
+JOIN published_daily p ON p.outlet_id = c.outlet_id AND year(p.sale_date) = year(c.sale_date) - 1
+     AND month(p.sale_date) = month(c.sale_date) AND day(p.sale_date) = day(c.sale_date)
+WHERE c.total_daily_sales IS NOT NULL AND p.total_daily_sales IS NOT NULL
+GROUP BY 1""",
+    "decline_drivers": f"""{BUSINESS},
+outlet_months AS (
+    {DRIVER_MONTHS}
+),
+numbered AS (
+    SELECT year, month, row_number() OVER (ORDER BY year, month) AS at
+    FROM (SELECT DISTINCT year, month FROM outlet_months)
+),
+sold AS (SELECT o.*, n.at FROM outlet_months o JOIN numbered n USING (year, month)),
+declines AS (
+    SELECT d.year, d.month, d.prev_month, n.at
+    FROM declining_months d JOIN numbered n USING (year, month) WHERE d.trend = 'Declining'
+),
+compared AS (
+    SELECT d.year, d.month, s.outlet_id, s.therapy, max(d.prev_month) AS base,
+           {r("sum(CASE WHEN s.at = d.at THEN amount ELSE 0 END)", 2)} AS sales,
+           {r("sum(CASE WHEN s.at < d.at THEN amount ELSE 0 END)", 2)} AS prev_sales
+    FROM declines d JOIN sold s ON s.at IN (d.at, d.at - 1)
+    GROUP BY d.year, d.month, s.outlet_id, s.therapy
+)
+SELECT year, month, outlet_id, therapy, sales, prev_sales, {r("sales - prev_sales", 2)} AS sales_change,
+       {r("100 * (sales - prev_sales) / NULLIF(base, 0)", 2)} AS growth_points,
+       CAST(rank() OVER (PARTITION BY year, month ORDER BY {r("sales - prev_sales", 2)}) AS INTEGER) AS rank
+FROM compared""",
+    "class_pair_affinity": f"""{FEED},
+held AS (SELECT DISTINCT receipt_id, class_code FROM validated_lines WHERE quantity > 0 AND receipt_id IS NOT NULL),
+codes AS (SELECT DISTINCT class_code FROM drug_classes),
+per_class AS (SELECT c.class_code, count(h.receipt_id) AS n FROM codes c LEFT JOIN held h USING (class_code) GROUP BY c.class_code),
+per_pair AS (
+    SELECT a.class_code AS a, b.class_code AS b, count(*) AS n
+    FROM held a JOIN held b ON a.receipt_id = b.receipt_id AND a.class_code < b.class_code GROUP BY 1, 2
+)
+SELECT a.class_code AS class_a, b.class_code AS class_b, a.n AS receipts_a, b.n AS receipts_b,
+       coalesce(p.n, 0) AS receipts_both,
+       coalesce(p.n, 0)::DOUBLE * (SELECT count(DISTINCT receipt_id) FROM held) / NULLIF(a.n * b.n, 0) AS lift
+FROM per_class a JOIN per_class b ON a.class_code < b.class_code
+LEFT JOIN per_pair p ON p.a = a.class_code AND p.b = b.class_code""",
+    "daily_corrections_merged": f"""WITH {CURRENT_DAILY_ROWS_CTE},
+placed AS (
+    SELECT *, rank() OVER (PARTITION BY outlet_id, sale_date ORDER BY upload_time DESC, upload_id DESC, source_file DESC) AS place
+    FROM (SELECT d.*, l.upload_time, {US_DATE_SQL} AS sale_date
+          FROM daily_uploads d JOIN latest_uploads l USING (source_file, upload_id))
+)
+SELECT DISTINCT {UPLOAD_COLUMNS}, sale_date FROM placed WHERE sale_date IS NOT NULL AND place = 1
+UNION ALL SELECT {UPLOAD_COLUMNS}, sale_date FROM placed WHERE sale_date IS NULL""",
+    "all_feeds_etl_gated": f"""{ALL_FEEDS},
+chain_months AS (
+    SELECT year, month, quarter, {r("sum(total_daily_sales)", 2)} AS monthly_sales,
+           {r("sum(anti_inflammatory_total)", 2)} AS anti_inflammatory, {r("sum(analgesics_total)", 2)} AS analgesics,
+           {r("sum(cns_drugs_total)", 2)} AS cns_drugs, {r("sum(respiratory_total)", 2)} AS respiratory,
+           count(*) AS trading_days
+    FROM published_daily GROUP BY year, month, quarter
+),
+chain_growth AS (
+    SELECT *, {r("(monthly_sales - prev_month_sales) / NULLIF(prev_month_sales, 0) * 100", 2)} AS mom_growth_pct
+    FROM (SELECT *, lag(monthly_sales) OVER (ORDER BY year NULLS FIRST, month NULLS FIRST) AS prev_month_sales FROM chain_months)
+)
+SELECT *, {MOM_TREND_LABEL_SQL} AS mom_trend FROM chain_growth""",
 }

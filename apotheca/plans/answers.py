@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from apotheca.config import PHARMACY
 from apotheca.functions.calendar import parse_us_date
-from apotheca.operators import arrivals, coverage, dispense, portfolio, quality, reports, trends, uploads
+from apotheca.operators import arrivals, baskets, comparisons, coverage, dispense, forecast, portfolio, quality, reports, trends, uploads
 from apotheca.operators.enrich import enrich_daily
-from apotheca.plans.daily_job import DailyFrames, daily_frames, run_daily_job
-from apotheca.session import new_run_dir
+from apotheca.plans.daily_job import DailyFrames, daily_frames, publish_to_catalog, run_daily_job
+from apotheca.session import checkpoint_root, new_run_dir
 from apotheca.sources.schemas import RESULT_SCHEMAS, YOY_GROWTH
-from apotheca.sources.sinks import export_csv, write_table
-from apotheca.sources.tables import read_result_csv, read_table
+from apotheca.sources.sinks import data_dictionary, export_csv, write_table
+from apotheca.sources.tables import normalize_columns, read_result_csv, read_table
 
 OUTLET = ("outlet_id",)
 # Year columns of the quarter-by-year grid: the span of the sales history.
@@ -324,7 +324,7 @@ def worst_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures over all years."""
-    published = _published(spark, tables_dir)
+    published = _written(spark, _published(spark, tables_dir), "published")  # read by all three
     return reports.kpi_summary(
         trends.yoy_growth(published),
         portfolio.revenue_by_group(published),
@@ -351,7 +351,7 @@ def export_business_answers(spark: SparkSession, published: DataFrame, out_dir:
 
 def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the six answers as quoted CSV folders; count each folder's rows read back with its schema."""
-    paths = export_business_answers(spark, _published(spark, tables_dir), new_run_dir(spark, "exports"))
+    paths = export_business_answers(spark, _written(spark, _published(spark, tables_dir), "published"), new_run_dir(spark, "exports"))
     counts = [
         read_result_csv(spark, path, RESULT_SCHEMAS[name], missing_ok=False).agg(
             F.lit(name).alias("result_name"), F.count(F.lit(1)).alias("row_count")
@@ -415,7 +415,8 @@ def chain_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine checks over the chain-wide daily table, taken as one outlet."""
-    chain = dispense.as_upload_rows(dispense.chain_daily_rollup(_valid_lines(spark, tables_dir)))
+    days = _written(spark, dispense.chain_daily_rollup(_valid_lines(spark, tables_dir)), "chain_days")
+    chain = dispense.as_upload_rows(days)
     enriched = enrich_daily(chain, PHARMACY, ())
     return quality.quality_report(enriched, ())
 
@@ -427,7 +428,7 @@ def late_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dispense_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine checks per outlet over rolled-up feed days, written before the gate."""
-    days = dispense.as_upload_rows(_outlet_days(spark, tables_dir))
+    days = dispense.as_upload_rows(_written(spark, _outlet_days(spark, tables_dir), "outlet_days"))
     frames = daily_frames(days, current_rows=days)
     return _written(spark, frames.report, "dispense_quality_report")
 
@@ -487,13 +488,90 @@ def late_line_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outlet_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per outlet and month, open days without an upload row or a feed line, to chase missing files."""
     current = uploads.current_daily_rows(_uploads(spark, tables_dir))
-    upload_days = current.select("outlet_id", parse_us_date("datum").alias("sale_date"))
+    upload_days = current.select("outlet_id", "uploaded_at", parse_us_date("datum").alias("sale_date"))
+    upload_days = upload_days.where("uploaded_at is null or sale_date <= to_date(uploaded_at)")  # see future_dated_rows
     lines, classes = _lines(spark, tables_dir)
     feed_days = dispense.valid_line_days(lines, classes)
-    reported = coverage.reported_days(upload_days, feed_days)
+    reported = _written(spark, coverage.reported_days(upload_days, feed_days), "reported_days")
     return coverage.outlet_missing_days(read_table(spark, tables_dir, "outlets"), reported)
 
 
 def class_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per published outlet and year, each drug class's share of units and its change from the year before."""
     return portfolio.class_mix_shift(_published(spark, tables_dir), OUTLET)
+
+
+def future_dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows dated after their upload, to have the outlets correct them."""
+    return uploads.future_dated_rows(uploads.current_daily_rows(_uploads(spark, tables_dir)))
+
+
+# Comparisons, corrections and forecasts.
+
+
+def like_for_like_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly growth over days that the same outlet reported a year earlier too."""
+    return comparisons.like_for_like_growth(_published(spark, tables_dir))
+
+
+def decline_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each declining month of the chain, broken down by outlet and therapy group."""
+    return comparisons.decline_drivers(_published(spark, tables_dir))
+
+
+def class_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two drug classes are on one receipt, against chance."""
+    return baskets.class_pair_affinity(*_lines(spark, tables_dir))
+
+
+def daily_corrections_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the gated job on rows with corrections merged into the months they correct; return these rows."""
+    merged = uploads.merge_corrections(_uploads(spark, tables_dir))
+    run = run_daily_job(spark, merged, new_run_dir(spark, "corrected_job"), current_is_input=True)
+    return run.table("current_daily_rows")
+
+
+def all_feeds_etl_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gated job over uploaded files and the point-of-sale feed together; the chain's monthly trends."""
+    current = uploads.current_daily_rows(_uploads(spark, tables_dir))
+    days = current.unionByName(dispense.as_upload_rows(_outlet_days(spark, tables_dir)))
+    run = run_daily_job(spark, days, new_run_dir(spark, "all_feeds_job"), current_is_input=True)
+    return trends.mom_trends(trends.monthly_summary(run.table("daily_enriched"), ()), ())
+
+
+def therapy_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write forecasts of the next four weeks; return those of the last known 28 days beside the units sold."""
+    published = _written(spark, _published(spark, tables_dir), "published")
+    _written(spark, forecast.forecast_ahead(published), "sales_forecast")
+    return forecast.forecast_held_out(published)
+
+
+def publish_catalog_tables(spark: SparkSession, tables_dir: str, database: str = "pharmacy") -> DataFrame:
+    """Publish the daily job's tables in a database that other sessions can query; return their data dictionary."""
+    folder = f"{checkpoint_root(spark)}/apotheca/catalog/{database}"
+    return data_dictionary(publish_to_catalog(_uploads(spark, tables_dir), database, folder))
+
+
+def report_files_status_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export three quality reports as CSV folders and tally their statuses from the files.
+
+    The reports name their status column differently, as reports of different origin do.
+    """
+    reports_by_name = {
+        "quality_report": (quality_report, "status"),
+        "dispense_quality_report": (dispense_quality_report, " Check Status "),
+        "chain_quality_report": (chain_quality_report, "STATUS_CODE"),
+    }
+    out_dir, tallies = new_run_dir(spark, "reports"), []
+    for name, (build, header) in reports_by_name.items():
+        export_csv(build(spark, tables_dir).withColumnRenamed("status", header), f"{out_dir}/{name}")
+        report = normalize_columns(spark.read.csv(f"{out_dir}/{name}", header=True))
+        found = quality.find_status_column(report)
+        counts = quality.status_counts(report, (), found) if found else spark.range(1).select(*[F.lit(None).cast("long").alias(f"{s}_count") for s in ("pass", "fail", "warn")])
+        known = F.lit(bool(found) and not report.isEmpty())
+        tallies.append(counts.select(
+            F.lit(name).alias("report_name"),
+            F.when(known, F.lit(found)).alias("status_column"),
+            *[F.when(known, F.col(c)).alias(c) for c in ("pass_count", "fail_count", "warn_count")],
+        ))
+    return reduce(DataFrame.unionByName, tallies)

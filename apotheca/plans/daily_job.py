@@ -27,7 +27,7 @@ from apotheca.operators.joins import join_summary, materialize
 from apotheca.operators.quality import publishable_rows, quality_gate, quality_report
 from apotheca.operators.trends import mom_trends, monthly_summary
 from apotheca.operators.uploads import current_daily_rows
-from apotheca.sources.sinks import register_tables, write_table
+from apotheca.sources.sinks import publish_table, register_tables, write_table
 
 PUBLISHED_TABLES = ("daily_enriched", "monthly_summary", "mom_trends", "quality_report")
 
@@ -140,3 +140,17 @@ def run_daily_job(
     if register:
         register_tables(spark, {n: run.paths[n] for n in PUBLISHED_TABLES})
     return run
+
+
+def publish_to_catalog(uploads: DataFrame, database: str, folder: str, config: PortfolioConfig = PHARMACY) -> dict[str, DataFrame]:
+    """Run the gated daily job into lasting tables of one database, stored below ``folder``.
+
+    The report is published before the gated rows. A rerun with the same folder replaces the
+    tables. Sessions that share the catalog query them as ``database.table``.
+    """
+    frames = daily_frames(uploads, config)
+    report = publish_table(frames.report, database, "quality_report", folder)
+    daily = publish_table(frames.published, database, "daily_enriched", folder)
+    monthly = publish_table(monthly_summary(daily, config=config), database, "monthly_summary", folder)
+    trends = publish_table(mom_trends(monthly, config=config), database, "mom_trends", folder)
+    return dict(zip(PUBLISHED_TABLES, (daily, monthly, trends, report)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(
@@ -31,6 +33,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .options(header=True, quoteAll=True, nullValue="", emptyValue='""')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
@@ -43,3 +46,32 @@ def register_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str,
         df.createOrReplaceTempView(name)
         frames[name] = df
     return frames
+
+
+def publish_table(df: DataFrame, database: str, name: str, folder: str) -> DataFrame:
+    """Replace a lasting catalog table, stored below ``folder``, and return it as any session reads it."""
+    spark = df.sparkSession
+    path, table = f"{folder.rstrip('/')}/{name}", f"`{database}`.`{name}`"
+    write_table(df, path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: its position from 1, its type, and how many rows hold a value."""
+    described = []
+    for name, df in tables.items():
+        columns = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(at).alias("position"),
+                F.lit(field.dataType.simpleString()).alias("column_type"),
+                F.count(F.col(f"`{field.name}`")).alias("non_null_rows"),
+            )
+            for at, field in enumerate(df.schema, 1)
+        ]
+        described.append(df.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+    return functools.reduce(DataFrame.unionByName, described)
