@@ -57,17 +57,32 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, splits[order].tolist())
 
 
+def _common_prefixes(text: bytes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What the suffixes at ``a`` and ``b`` share, eight symbols at a time; 0 where ``b`` is negative."""
+    n = len(text)
+    eights = np.ndarray(n + 1, "<u8", text + bytes(8), strides=(1,)).copy()
+    most = np.where(b < 0, 0, n - np.maximum(a, b))
+    shared, left = np.zeros(len(a), np.int64), np.flatnonzero(most)
+    while len(left):
+        differ = eights[a[left] + shared[left]] ^ eights[b[left] + shared[left]]
+        lowest = differ & (~differ + np.uint64(1))
+        shared[left] += np.where(differ == 0, 8, np.bitwise_count(lowest - np.uint64(1)) >> 3)
+        left = left[(differ == 0) & (shared[left] < most[left])]
+    return np.minimum(shared, most)
+
+
 def permuted_common_prefixes(text: bytes, order: np.ndarray) -> np.ndarray:
-    """For each position, what its suffix shares with the one before it in order, in symbols."""
-    before = np.full(len(text), -1, np.int64)
+    """For each position, what its suffix shares with the one before it in order, in symbols.
+
+    Where both suffixes follow the same symbol, they share one symbol less than the two that
+    start there, so only the other positions are compared.
+    """
+    n = len(text)
+    symbols = np.frombuffer(text, np.uint8)
+    before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
-    shared, n, found = 0, len(text), []
-    for at, other in enumerate(before.tolist()):
-        if other < 0:
-            shared = 0
-        else:
-            while at + shared < n and other + shared < n and text[at + shared] == text[other + shared]:
-                shared += 1
-        found.append(shared)
-        shared = shared - 1 if shared else 0
-    return np.array(found)
+    compared = np.ones(n, bool)
+    compared[1:] = (before[1:] < 1) | (symbols[:-1] != symbols[before[1:] - 1])
+    at = np.flatnonzero(compared)
+    nearest = np.cumsum(compared) - 1
+    return _common_prefixes(text, at, before[at])[nearest] - (np.arange(n) - at[nearest])
