@@ -1,8 +1,9 @@
 """Vectorised scanning of text columns inside Arrow functions.
 
-Texts are handled as UTF-8 bytes in blocks of a few megabytes, so memory stays bounded
-however many rows a batch holds. Words are maximal runs of bytes of one class, and each
-gets a 64-bit hash that depends on its bytes alone. Nulls count as empty texts.
+Texts are handled as UTF-8 bytes in blocks of about a megabyte, since each byte takes some
+fifty while it is scanned. Memory then stays bounded however many rows a batch holds. Words
+are maximal runs of bytes of one class, and each gets a 64-bit hash that depends on its
+bytes alone. Nulls count as empty texts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
