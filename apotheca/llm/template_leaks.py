@@ -7,20 +7,26 @@ documents and questions that share one. Each such pair is then read in full: its
 windows are aligned, and the values that fill a question's slots must map to the
 document's one to one.
 
-Null and empty texts match nothing. Questions shorter than a window match as a whole.
-Repeated documents or questions under one id give one row.
+Questions of up to thirteen words match as a whole, wherever a document holds them. They are
+looked up among all the runs of their length, none left out; a bitmap of fixed size
+keeps runs that no question has from travelling. A question's first word counts as it is
+written, since its capital doesn't tell whether it is a name. So does every word of a
+short question that consists of slots alone, which would match almost any text otherwise.
+
+Null and empty texts match nothing. Repeated documents or questions under one id give one row.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from apotheca.llm import textscan
 from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, text_of
@@ -28,6 +34,7 @@ from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, t
 WINDOW = 8
 PICKED_FROM = 6  # windows in a row of which one is picked
 LEAST_RUN = 13  # words in a row, or the whole question if it is shorter
+FILTER_BITS = 24
 UNITS = "mm cm m km inch inches foot feet yard yards mile miles g kg mg lb lbs pounds ounces l ml litre litres liters gallons s sec seconds minutes hours days weeks months years percent usd eur gbp dollars euros cents"
 
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (11, 13, 17))
@@ -54,28 +61,94 @@ def templates(block: textscan.Block) -> tuple[textscan.Spans, np.ndarray]:
     return found, own
 
 
-def _picked(block: textscan.Block) -> list[np.ndarray]:
+def _picked(found: textscan.Spans, texts: int) -> list[np.ndarray]:
     """Hashes of the picked windows of each text: the least of every few in a row."""
-    found, _ = templates(block)
-    counts = found.counts(len(block))
-    first_of = np.cumsum(counts) - counts
     starts, runs = textscan.windows(found, WINDOW)
-    bounds = np.searchsorted(found.text[starts], np.arange(len(block) + 1))
+    bounds = np.searchsorted(found.text[starts], np.arange(texts + 1))
     picked = []
-    for k in range(len(block)):
+    for k in range(texts):
         own = runs[bounds[k] : bounds[k + 1]]
         if len(own) > PICKED_FROM:
             own = np.lib.stride_tricks.sliding_window_view(own, PICKED_FROM).min(axis=1)
-        elif 0 < counts[k] < WINDOW:
-            short = found.hash[first_of[k] : first_of[k] + counts[k]]
-            own = textscan.mix(np.array([int(short.sum(dtype=np.uint64)) ^ int(counts[k])], np.uint64))
-        picked.append(np.unique(own).view(np.int64))
+        picked.append(np.unique(own))
     return picked
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _fingerprints(texts: pa.Array) -> pa.Array:
-    return pa.array([hashes for block in textscan.blocks(texts) for hashes in _picked(block)], pa.list_(pa.int64()))
+def _short_runs(found: textscan.Spans, own: np.ndarray, written: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to thirteen words, its kind, the first word of every such run, and the runs' hashes.
+
+    Words count as they are ``written``, or as templates but for a name that comes first.
+    Kinds of written runs are negative.
+    """
+    following = own if written else found.hash
+    total = np.where(following == _NAME, own, following)
+    for size in range(1, min(LEAST_RUN, len(own)) + 1):
+        if size > 1:
+            total = total[:-1] * textscan._BASE + following[size - 1 :]
+        first = np.flatnonzero(found.text[: len(total)] == found.text[size - 1 :])
+        kind = -size if written else size
+        yield kind, first, textscan.mix(total[first] + np.uint64(LEAST_RUN + kind))
+
+
+_ASKED = ArrayType(StructType().add("kind", LongType()).add("picked", LongType()))
+
+
+@F.arrow_udf(_ASKED)
+def _question_prints(texts: pa.Array) -> pa.Array:
+    """What to look for: picked windows as kind 0, or the whole question if it is short."""
+    rows = []
+    for block in textscan.blocks(texts):
+        found, own = templates(block)
+        counts = found.counts(len(block))
+        first_of = np.cumsum(counts) - counts
+        slots = np.bincount(found.text[found.hash <= _UNIT], minlength=len(block))
+        whole: dict[int, dict] = {}
+        for written in (False, True):
+            for kind, first, runs in _short_runs(found, own, written):
+                fits = (counts == abs(kind)) & ((slots == counts) == written)
+                for k in np.flatnonzero(fits).tolist():
+                    whole[k] = {"kind": kind, "picked": int(runs[np.searchsorted(first, first_of[k])].view(np.int64))}
+        plain = _picked(found, len(block))
+        opening = first_of[counts > 0]
+        opening = opening[_CAPITAL[block.data[found.start[opening]]] & (found.hash[opening] > _UNIT)]
+        found.hash[opening] = _NAME  # as it looks inside a document's sentence
+        for k, both in enumerate(zip(plain, _picked(found, len(block)))):
+            long = np.union1d(*both).view(np.int64).tolist() if counts[k] > LEAST_RUN else []
+            rows.append([whole[k]] if k in whole else [{"kind": 0, "picked": h} for h in long])
+    return pa.array(rows, pa.list_(pa.struct([("kind", pa.int64()), ("picked", pa.int64())])))
+
+
+def _document_windows(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Picked windows of each text, and all of its short runs that may be a whole question."""
+    short = asked.where("kind != 0")
+    kinds = {r.kind for r in short.select("kind").distinct().collect()}
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    if kinds:
+        bit = F.expr(f"picked & {(1 << FILTER_BITS) - 1}")
+        words = short.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(picked & 63 as int))").alias("bit"))
+        there = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        bitmap[there["word"].to_numpy()] = there["bits"].to_numpy()
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def prints(texts: pa.Array) -> pa.Array:
+        rows = []
+        for block in textscan.blocks(texts):
+            found, own = templates(block)
+            picked = _picked(found, len(block))
+            for written in {k < 0 for k in kinds}:
+                for kind, first, runs in _short_runs(found, own, written):
+                    if kind not in kinds:
+                        continue
+                    bit = runs & np.uint64((1 << FILTER_BITS) - 1)
+                    hit = np.flatnonzero((wanted.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
+                    text = found.text[first[hit]]
+                    for k in np.unique(text).tolist():
+                        picked[k] = np.union1d(picked[k], runs[hit[text == k]])
+            rows += [p.view(np.int64) for p in picked]
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    return texts.select("doc_id", F.explode(prints("text")).alias("picked"))
 
 
 def _aligned(question: str, text: str) -> tuple[int, int]:
@@ -84,11 +157,18 @@ def _aligned(question: str, text: str) -> tuple[int, int]:
     Slots whose values don't map one to one end the passage.
     """
     both = [templates(next(textscan.blocks(pa.array([t])))) for t in (question, text)]
+    if len(both[0][1]) <= LEAST_RUN and (both[0][0].hash <= _UNIT).all():
+        for found, own in both:
+            found.hash = own
     (a, a_own), (b, b_own) = ((found.hash, own) for found, own in both)
+    if not len(a):
+        return 0, 0
     size = min(WINDOW, len(a))
     at = defaultdict(list)
     for i, h in enumerate(textscan.windows(both[0][0], size)[1].tolist()):
         at[h].append(i)
+    inside = replace(both[0][0], hash=np.append(_NAME, a[1:]))  # the first word may be taken for a name in the text
+    at[int(textscan.windows(inside, size)[1][0])].append(0)
     best, changed, done = 0, 0, {}
     shared = textscan.windows(both[1][0], size)[1]
     for j in np.flatnonzero(np.isin(shared, np.fromiter(at, np.uint64, len(at)))).tolist():
@@ -98,7 +178,7 @@ def _aligned(question: str, text: str) -> tuple[int, int]:
             there: dict[int, int] = {}
             back: dict[int, int] = {}
             n = 0
-            while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n]:
+            while i + n < len(a) and j + n < len(b) and (a[i + n] == b[j + n] or (i + n == 0 and a[0] == b_own[j])):
                 x, y = int(a_own[i + n]), int(b_own[j + n])
                 if a[i + n] <= _UNIT and (there.setdefault(x, y) != y or back.setdefault(y, x) != x):
                     break
@@ -116,9 +196,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     """
     texts = docs.select(column(docs, doc_id).alias("doc_id"), text_of(docs, text).alias("text"))
     items = benchmark.select(column(benchmark, item_id).alias("item_id"), text_of(benchmark, text).alias("question"))
-    asked = stored(items.select("item_id", F.explode(_fingerprints("question")).alias("picked")).distinct(), "benchmark-windows")
-    windows = texts.select("doc_id", F.explode(_fingerprints("text")).alias("picked"))
-    near = stored(windows.join(asked, "picked").select(F.col("doc_id").alias("of"), "item_id").distinct(), "benchmark-pairs")
+    asked = stored(items.select("item_id", F.inline(_question_prints("question"))).distinct(), "benchmark-windows")
+    near = stored(_document_windows(texts, asked).join(asked, "picked").select(F.col("doc_id").alias("of"), "item_id").distinct(), "benchmark-pairs")
     questions = items.withColumnRenamed("item_id", "asked")
     found = texts.join(broadcast_if_small(near), F.col("doc_id").eqNullSafe(F.col("of")))
     pairs = found.join(questions, F.col("item_id").eqNullSafe(F.col("asked"))).select("doc_id", "text", "item_id", "question")

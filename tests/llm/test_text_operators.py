@@ -112,6 +112,16 @@ def test_reworded_benchmark_question_is_found(spark):
     assert {r.doc_id for r in template_leaks.drop_leaks(docs, asked).collect()} == {2, 3, 4}
 
 
+def test_short_benchmark_questions_are_found_inside_documents(spark):
+    words = "Which old river runs past Anna and her small quiet house near town".split()
+    questions = [(n, " ".join(words[:n])) for n in range(1, 14)]
+    reworded = " ".join(words).replace("Anna", "Omar")
+    docs = [(1, f"{PROSE}. {reworded} {PROSE}"), (2, f"{PROSE} {reworded} {PROSE}"), (3, PROSE), (4, f"{PROSE} 41 43 {PROSE}"), (5, "Then Anna old river runs")]
+    asked = spark.createDataFrame([*questions, (20, "41 43"), (21, "43 41"), (22, " ".join(words) + " unlike the rest of it")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in template_leaks.find_leaks(spark.createDataFrame(docs, SCHEMA), asked).collect()}
+    assert found == {(d, n) for d in (1, 2) for n in [*range(1, 14), 22]} | {(4, 20)}
+
+
 def test_poisson_inversion_and_target_shares(spark):
     chance = (np.arange(20_000) + 0.5) / 20_000
     for mean in (0.2, 3.0, 900.0):
