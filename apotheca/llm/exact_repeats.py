@@ -6,6 +6,9 @@ share theirs. Each run of strings with one anchor is a piece, and the anchor's h
 its shard. Anchors that occur once in the corpus are left out by a bitmap of fixed size;
 where it is crowded, more pieces travel and the result is the same.
 
+A phrase that stands amid ever different text would bring all its pieces to one shard. The
+strings of such a crowded anchor are dealt out one by one, by a hash of the whole string.
+
 A shard keeps the earliest of equal pieces. It sorts the suffixes of the rest by induced
 sorting; permuted common prefixes of 100 bytes show which strings are equal, and all but
 the earliest are removed.
@@ -32,6 +35,8 @@ LENGTH = 100
 ANCHOR = 24
 FILTER_BITS = 27
 SHARD_BYTES = 1 << 20
+CROWD = 8192  # different pieces of one anchor that are too many for a shard
+SAMPLED = 8  # one document in so many shows whether an anchor's pieces differ
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -102,8 +107,8 @@ _PIECE = pa.schema([("shard", pa.int64()), ("print", pa.int64()), ("doc_id", pa.
 _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-def _repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the anchors that occur at least twice."""
+def _repeated_anchors(texts: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap of the anchors that occur at least twice, and the sorted hashes of the crowded ones."""
 
     @F.arrow_udf(ArrayType(LongType()))
     def anchors(column: pa.Array) -> pa.Array:
@@ -113,21 +118,47 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
             found += np.split(hashes.view(np.int64), np.searchsorted(start, block.offsets[1:-1]))
         return pa.array(found, pa.list_(pa.int64()))
 
-    twice = texts.select(F.explode(anchors("text")).alias("h")).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
+    counted = texts.select(F.explode(anchors("text")).alias("h")).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
+    twice = stored(counted, "repeated-anchors")
     bit = F.expr(f"h & {(1 << FILTER_BITS) - 1}")
     words = twice.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"))
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bitmap
+    frequent = np.sort(twice.where(F.col("n") > crowd).select("h").toArrow()["h"].to_numpy())
+    return bitmap, _crowded(texts, frequent, crowd) if len(frequent) else frequent
+
+
+def _crowded(texts: DataFrame, frequent: np.ndarray, crowd: int) -> np.ndarray:
+    """Those of the frequent anchors whose pieces differ; copies of one piece take no room in a shard."""
+    wanted = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in textscan.blocks(batch.column(0)):
+                start, end, hashes = pieces(block)
+                there = np.isin(hashes.view(np.int64), wanted.value)
+                prints = textscan._hashes(block.data, start[there], end[there])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[there].view(np.int64)), pa.array(prints.view(np.int64))], ["h", "print"])
 
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    kinds = sample.mapInArrow(differing, "h long, print long").distinct().groupBy("h").agg(F.count("*").alias("n"))
+    return np.sort(kinds.where(F.col("n") > crowd // SAMPLED).select("h").toArrow()["h"].to_numpy())
 
-def _cut_pieces(texts: DataFrame) -> DataFrame:
+
+def _single_strings(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every 100-byte string of some pieces: which piece it is of, and where it starts."""
+    sizes = end - start - LENGTH + 1
+    piece = np.repeat(np.arange(len(start)), sizes)
+    return piece, start[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _cut_pieces(texts: DataFrame, crowd: int) -> DataFrame:
     """Pieces with repeated anchors. Later copies within a block need no bytes: they are removed whole."""
-    repeated = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts))
+    repeated = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, crowd))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = repeated.value
+        bitmap, crowded = repeated.value
         for batch in batches:
             row = 0
             for block in textscan.blocks(batch.column(1)):
@@ -139,12 +170,20 @@ def _cut_pieces(texts: DataFrame) -> DataFrame:
                 start, end, hashes = start[there], end[there], hashes[there]
                 if not len(start):
                     continue
+                alone = np.isin(hashes.view(np.int64), crowded)
+                if alone.any():
+                    piece, at = _single_strings(start[alone], end[alone])
+                    anchors = hashes[alone][piece]
+                    start, end = np.append(start[~alone], at), np.append(end[~alone], at + LENGTH)
+                    hashes = np.append(hashes[~alone], textscan.mix(anchors + textscan._hashes(block.data, at, at + LENGTH)))
+                alone = np.arange(len(start)) >= np.count_nonzero(~alone)
                 text = np.searchsorted(block.offsets, start, "right") - 1
                 doc, own = ids[text], start - block.offsets[text]
                 prints = textscan._hashes(block.data, start, end)
                 earliest, later = _earliest([prints, hashes], doc, own)
                 raw = block.data.tobytes()
-                bytes_of = [raw[a:b] if e else None for a, b, e in zip(start.tolist(), end.tolist(), earliest.tolist())]
+                end_of = np.where(alone, start, end)  # a single string is told by its hashes and needs no bytes
+                bytes_of = [raw[a:b] if e else None for a, b, e in zip(start.tolist(), end_of.tolist(), earliest.tolist())]
                 shard = np.where(later, doc, hashes.view(np.int64))
                 kept = np.flatnonzero(earliest | later)
                 columns = [shard, prints.view(np.int64), doc, own, own + end - start]
@@ -156,32 +195,44 @@ def _cut_pieces(texts: DataFrame) -> DataFrame:
 def _compare_shards(cut: DataFrame) -> DataFrame:
     """Spans to remove, from the pieces of one shard after another."""
 
-    def settle(table: pa.Table) -> pa.RecordBatch:
+    def distinct(table: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+        """Spans of all copies but the earliest of each piece, and the pieces left."""
         known = table.column("piece").is_null().to_numpy()
         shard, prints, doc, start, end = (table.column(k).to_numpy() for k in range(5))
         earliest, later = _earliest([known, prints, shard], doc, start)
         gone = known | later
-        own = np.flatnonzero(earliest & ~known)
-        own = own[textscan.repeated(shard[own])]  # a piece alone in its shard has nothing to be compared with
-        found = list(repeated_strings(table.column("piece").take(pa.array(own)).to_pylist(), doc[own], start[own])) if len(own) else []
-        more = np.array(found, np.int64).reshape(-1, 3)
-        columns = [np.concatenate((c[gone], more[:, k])) for k, c in enumerate((doc, start, end))]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_SPAN)
+        spans = pa.RecordBatch.from_arrays([pa.array(c[gone]) for c in (doc, start, end)], schema=_SPAN)
+        return spans, table.take(pa.array(np.flatnonzero(earliest & ~known)))
+
+    def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        spans, left = distinct(table)
+        yield spans
+        # a piece alone in its shard has nothing to be compared with
+        left = left.filter(pa.array(textscan.repeated(left.column("shard").to_numpy()), pa.bool_())) if len(left) else left
+        if len(left):
+            found = list(repeated_strings(left.column("piece").to_pylist(), left.column("doc_id").to_numpy(), left.column("start").to_numpy()))
+            more = np.array(found, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(more[:, k]) for k in range(3)], schema=_SPAN)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        size, limit = 0, SHARD_BYTES
         for batch in batches:
             held.append(batch)
-            table = pa.Table.from_batches(held)
-            if table.nbytes < SHARD_BYTES:
+            size += batch.nbytes
+            if size < limit:
                 continue
+            table = pa.Table.from_batches(held)
             shards = table.column("shard").to_numpy()
             whole = int(np.searchsorted(shards, shards[-1]))  # the last shard may go on
             if whole:
-                yield settle(table.slice(0, whole))
-                held = table.slice(whole).to_batches()
+                yield from settle(table.slice(0, whole))
+            spans, left = distinct(table.slice(whole))
+            yield spans
+            held, size = left.to_batches(), left.nbytes
+            limit = max(SHARD_BYTES, 2 * size)
         if held:
-            yield settle(pa.Table.from_batches(held))
+            yield from settle(pa.Table.from_batches(held))
 
     return cut.repartition("shard").sortWithinPartitions("shard").mapInArrow(compare, "doc_id long, start long, end long")
 
@@ -200,10 +251,13 @@ def _without(text: bytes, spans: list[dict]) -> tuple[int, int, int, bytes]:
     return len(text), len(text) - len(rest), runs, rest
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and the ``kept`` bytes."""
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD) -> DataFrame:
+    """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and the ``kept`` bytes.
+
+    An anchor with over ``crowd`` different pieces has its strings compared one by one.
+    """
     texts = docs.select(column(docs, doc_id).cast("long").alias("doc_id"), text_of(docs, text).alias("text"))
-    spans = _compare_shards(_cut_pieces(texts.where("doc_id is not null")))
+    spans = _compare_shards(_cut_pieces(texts.where("doc_id is not null"), crowd))
     by_doc = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     @F.arrow_udf(_KEPT)

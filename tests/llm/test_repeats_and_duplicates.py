@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from apotheca.llm import exact_repeats
 from apotheca.llm.components import connected_components
 from apotheca.llm.exact_repeats import remove_repeats
 from apotheca.llm.near_duplicates import connecting_links, drop_near_duplicates, near_duplicates
@@ -47,8 +48,9 @@ def test_suffix_array_matches_sorting():
             assert shared[b] == n
 
 
-def test_repeats_match_brute_force(spark, texts):
-    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(texts, SCHEMA)).collect()}
+@pytest.mark.parametrize("crowd", [exact_repeats.CROWD, 8])
+def test_repeats_match_brute_force(spark, texts, crowd):
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(texts, SCHEMA), crowd=crowd).collect()}
     seen: set[bytes] = set()
     for doc_id, text in dict((t for t in texts if t[0] is not None)).items():
         raw = (text or "").encode()
@@ -64,6 +66,14 @@ def test_repeats_match_brute_force(spark, texts):
     assert found[None].n_removed == 0
 
 
+def test_a_phrase_amid_other_text_does_not_fill_one_shard(spark):
+    rng = random.Random(3)
+    other = lambda: "".join(rng.choices("abcdefgh ", k=120))
+    rows = [(k, f"{other()} This page is published under the terms named in the site's footer {other()}") for k in range(400)]
+    cut = exact_repeats._cut_pieces(spark.createDataFrame(rows, SCHEMA), 80)
+    assert max((r["count"] for r in cut.groupBy("shard").count().collect()), default=0) < 80
+
+
 def _shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").replace("É", "é").lower())
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
