@@ -1,8 +1,9 @@
 """Score toxicity by how much better a text compresses with a toxic than an ordinary dictionary.
 
 Two zstandard dictionaries are trained, one on ordinary text and one on toxic text. The
-toxic one holds the ordinary one, preceded by what is particular to toxic documents, so
-the two differ on nothing else. Short windows of a text are compressed with both; the
+toxic one holds the ordinary one, preceded by the words that clearly more of the toxic
+documents use. The ordinary one leaves these out, everyday words among them, so the two
+differ on nothing else. Short windows of a text are compressed with both; the
 bytes that the toxic dictionary saves, over a text, are turned into a probability by a
 logistic curve fitted on labelled documents that the dictionaries weren't trained on.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,7 @@ WINDOW_WORDS = 12
 ORDINARY_BYTES = 48 << 10
 TOXIC_BYTES = 8 << 10
 LEVEL = 12
+LEAST_LEANING = 2.0  # standard errors between a word's shares in toxic and in ordinary texts
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -52,8 +55,16 @@ def _windows(text: str) -> list[bytes]:
     return [" ".join(found[i : i + WINDOW_WORDS]).encode() for i in range(0, len(found), WINDOW_WORDS)]
 
 
-def _parts(text: bytes, size: int = 4) -> set[bytes]:
-    return {text[i : i + size] for i in range(len(text) - size + 1)}
+def _leaning(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> set[bytes]:
+    """Words that a clearly larger share of the toxic texts has; both are given as windows."""
+    often, seldom = (Counter(word for windows in texts for word in {w for window in windows for w in window.split()}) for texts in (toxic, ordinary))
+    n, m = max(1, len(toxic)), max(1, len(ordinary))
+
+    def errors(word: bytes) -> float:
+        share = (often[word] + seldom[word] + 1) / (n + m + 2)
+        return (often[word] / n - seldom[word] / m) / math.sqrt(share * (1 - share) * (1 / n + 1 / m))
+
+    return {word for word in often if errors(word) >= LEAST_LEANING}
 
 
 def savings(text: str, ordinary: bytes, toxic: bytes) -> tuple[float, float, float]:
@@ -89,11 +100,10 @@ def fit_toxicity(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     """Train the dictionaries on two thirds of the texts and the curve on the rest."""
     learn = lambda texts: [t for i, t in enumerate(texts) if i % 3]
     held = lambda texts: [t for i, t in enumerate(texts) if i % 3 == 0]
-    usual = [w for t in learn(ordinary) for w in _windows(t)]
-    base = _trained(ORDINARY_BYTES, usual)
-    # what ordinary text has too can't tell the classes apart, so it isn't sampled again
-    known = {part for window in usual for part in _parts(window)}
-    own = [[word for window in _windows(t) for word in window.split() if _parts(word) - known] for t in learn(toxic)]
+    marked, usual = ([_windows(t) for t in learn(texts)] for texts in (toxic, ordinary))
+    leaning = _leaning(marked, usual)
+    base = _trained(ORDINARY_BYTES, [b" ".join(w for w in window.split() if w not in leaning) for windows in usual for window in windows])
+    own = [[word for window in windows for word in window.split() if word in leaning] for windows in marked]
     particular = _trained(TOXIC_BYTES, [b" ".join(words) for words in own if words])
     both = particular + b" " + base
     rows = [savings(t, base, both) for t in [*held(toxic), *held(ordinary)]]

@@ -144,3 +144,16 @@ def test_toxicity_on_held_out_documents(spark):
     ranks, toxic = scored.toxicity.rank(), scored.toxic == 1
     area = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
     assert area > 0.9
+
+
+def test_toxicity_in_everyday_words_that_ordinary_texts_use_too(spark):
+    # made-up texts: the same words in both classes, some of them more often in toxic ones
+    rng = np.random.default_rng(4)
+    words = [a + b for a in ("ba", "ko", "ri", "tu", "se", "mo") for b in ("lan", "der", "mit", "sog", "fen", "pur", "wick", "")]
+    prose = lambda share: " ".join(rng.choice(words[:6] if rng.random() < share else words[6:]) for _ in range(60))
+    toxic, ordinary = [prose(0.3) for _ in range(300)], [prose(0.02) for _ in range(300)]
+    model = toxicity.fit_toxicity(toxic[100:], ordinary[100:])
+    rows = spark.createDataFrame([*enumerate(toxic[:100] + ordinary[:100])], SCHEMA)
+    scores = np.array([r.toxicity for r in toxicity.score_toxicity(rows, model).orderBy("doc_id").collect()])
+    above, level = (compare(scores[:100, None], scores[None, 100:]).mean() for compare in (np.greater, np.equal))
+    assert above + level / 2 > 0.9
