@@ -94,7 +94,8 @@ def adaptive_limits(counted: DataFrame, spread: float, least_rows: int) -> DataF
     """Upper limit of every measure for each (lang, source), from merged quantile sketches.
 
     ``counted`` has lang, source and counts. The limit is the median plus ``spread`` times
-    the distance to the upper quartile, or plus the measure's least distance if that is more.
+    the distance to the lower quartile, or plus the measure's least distance if that is more.
+    Junk lies above the median, so a source with much of it doesn't widen its own limits.
     """
     sketches = stored(
         counted.groupBy("lang", "source").agg(
@@ -115,8 +116,8 @@ def adaptive_limits(counted: DataFrame, spread: float, least_rows: int) -> DataF
             .otherwise(F.col(f"{measure}_all"))
         )
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        return middle + F.greatest(spread * (upper - middle), F.lit(MEASURES[measure][1]))
+        lower = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
+        return middle + F.greatest(spread * (middle - lower), F.lit(MEASURES[measure][1]))
 
     return own.select("lang", "source", F.struct(*[limit(m).alias(m) for m in MEASURES]).alias("limits"))
 

@@ -157,3 +157,10 @@ def test_toxicity_in_everyday_words_that_ordinary_texts_use_too(spark):
     scores = np.array([r.toxicity for r in toxicity.score_toxicity(rows, model).orderBy("doc_id").collect()])
     above, level = (compare(scores[:100, None], scores[None, 100:]).mean() for compare in (np.greater, np.equal))
     assert above + level / 2 > 0.9
+
+
+def test_a_source_with_much_junk_does_not_set_its_own_limits(spark):
+    # made-up junk: every third text is full of symbols
+    texts = [" ".join(f"w{k}x{i}{' #' * (k % 3 == 0)}" for i in range(40)) for k in range(600)]
+    rows = spark.createDataFrame([(k, t, "en", "web") for k, t in enumerate(texts)], SCHEMA + ", lang string, source string")
+    assert {r.doc_id for r in quality.keep_good_documents(rows).collect()} == {k for k in range(600) if k % 3}
