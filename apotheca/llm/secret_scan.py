@@ -25,7 +25,7 @@ ASSIGNED = (
 )
 ACCESS_KEY = r"(AKIA[A-Z0-9]{12,}+)"
 HEX = r"(?<![0-9a-f])([0-9a-f]{32,}+)"
-RANDOM_LOOKING = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{24,}+)"
+RANDOM_LOOKING = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,}+)"
 
 #: Every secret holds one of these, and most texts hold none: such texts get no further search.
 TRACES = r"[0-9:=]|AKIA|[a-f]{32}"
@@ -33,10 +33,13 @@ TRACES = r"[0-9:=]|AKIA|[a-f]{32}"
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 24
-#: Characters of a string: (pattern that all of it matches, least bits per character in a window).
+#: Characters of a string: (pattern that all of it matches, least bits per character in a full window).
+#: Strings in one letter case hold a long run without separators, as names joined by hyphens don't.
 CLASSES = {
     "hex": (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F-]+$", 3.2),
     "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.9),
+    "lower": (r"^[^A-Z]*(?<![a-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}+[^A-Z]*$", 3.7),
+    "upper": (r"^[^a-z]*(?<![A-Z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}+[^a-z]*$", 3.7),
 }
 #: Strings that are random by design and open to anyone: UUIDs, and values made up for documentation.
 ALLOWED = (
@@ -101,7 +104,8 @@ def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(value: Column, allowed: tuple[str, ...]) -> Column:
-    bits = highest_window_entropy(value)
+    # a string shorter than the window can't reach as many bits
+    bits = highest_window_entropy(value) * F.log2(F.lit(float(WINDOW))) / F.log2(F.least(F.length(value), F.lit(WINDOW)).cast("double"))
     random = F.lit(False)
     for members, least in CLASSES.values():
         random |= F.when(F.regexp_like(value, F.lit(members)), bits >= least).otherwise(False)

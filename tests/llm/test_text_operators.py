@@ -164,3 +164,12 @@ def test_a_source_with_much_junk_does_not_set_its_own_limits(spark):
     texts = [" ".join(f"w{k}x{i}{' #' * (k % 3 == 0)}" for i in range(40)) for k in range(600)]
     rows = spark.createDataFrame([(k, t, "en", "web") for k, t in enumerate(texts)], SCHEMA + ", lang string, source string")
     assert {r.doc_id for r in quality.keep_good_documents(rows).collect()} == {k for k in range(600) if k % 3}
+
+
+def test_random_strings_in_one_letter_case_and_short_ones_are_secrets(spark):
+    # made-up credentials
+    secrets = ["k3v9x2m7q4w8z1t6b5n0", "JBSW4Y3DPEHK7PXQ2TMN", "key-3ax6xnjp29jd6fds4gc373sg", "aZ9kQ2mB7xW4tR8yL1nC"]
+    usual = ["some-article-about-spring-2024-edition", "internationalization2024", "2024-05-17-release-notes-v2", "CHAPTER-12-THE-OLD-HOUSE-1999"]
+    rows = spark.createDataFrame([*enumerate(f"see {t} there" for t in secrets + usual)], SCHEMA)
+    found = {r.doc_id: [r.text[s.start : s.end] for s in r.secrets] for r in secret_scan.find_secrets(rows).collect()}
+    assert [found[k] for k in range(8)] == [[s] for s in secrets] + [[]] * 4
