@@ -11,6 +11,7 @@ Null text counts as empty. Each row is read whole and judged on its own.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from dataclasses import dataclass, field
@@ -39,7 +40,35 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache-1.1", "Licensed under the Apache License, Version 1.1"),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("cc0", "Creative Commons CC0 1.0 Universal"),
 ]
+for _label, _name in (("lgpl", "Lesser"), ("agpl", "Affero")):
+    TEMPLATES += [
+        (_label, f"This work is licensed under the GNU {_name} General Public License, version 3"),
+        (_label, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} General Public License"),
+        (_label, f"This library is free software; you can redistribute it and/or modify it under the terms of the GNU {_name} General Public License"),
+    ]
+for _label, _name in (
+    ("cc-by", "Attribution"),
+    ("cc-by-sa", "Attribution-ShareAlike"),
+    ("cc-by-nd", "Attribution-NoDerivatives"),
+    ("cc-by-nc", "Attribution-NonCommercial"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+):
+    TEMPLATES += [
+        (_label, f"This work is licensed under a Creative Commons {_name} 4.0 International License"),
+        (_label, f"Creative Commons {_name} 4.0 International License"),
+        (_label, f"Licensed under {_label} 4.0"),
+    ]
+TEMPLATES = list(dict.fromkeys(TEMPLATES))
 LEAST_RUN = 3  # words of a template in a row that count
 MOST_GAP = 4  # words between two chained runs
 LEAST_COVER = 0.7  # share of a template that a span must cover
@@ -151,7 +180,10 @@ class LicenseIndex:
         return places, runs
 
     def spans(self, runs: list[tuple[int, int, dict[int, int]]]) -> list[tuple[float, str, int, int]]:
-        """Chains of runs that cover enough of a template, as (share, label, first word, end)."""
+        """Chains of runs that cover enough of a template, as (share, label, first word, end).
+
+        Licences may differ by one word, so of chains that overlap only the one that covers most words stays.
+        """
         found = []
         for k in {k for *_, ends in runs for k in ends}:
             chain = None  # (start, end, end in the template, words covered)
@@ -161,9 +193,14 @@ class LicenseIndex:
                     chain = (chain[0], end, to, chain[3] + min(size, to - chain[2], end - chain[1]))
                     continue
                 if chain and chain[3] >= LEAST_COVER * self.sizes[k]:
-                    found.append((min(1.0, chain[3] / self.sizes[k]), self.labels[k], chain[0], chain[1]))
+                    found.append((chain[3], min(1.0, chain[3] / self.sizes[k]), self.labels[k], chain[0], chain[1]))
                 chain = (start, end, to, size)
-        return sorted(found, key=lambda s: (s[2], s[3], s[1]))
+        best: list[tuple[float, str, int, int]] = []  # by place, none overlapping
+        for _, *span in sorted(found, key=lambda s: (-s[0], -s[1], s[3], s[2])):
+            at = bisect.bisect_left(best, span[2], key=lambda s: s[2])
+            if (at == 0 or best[at - 1][3] <= span[2]) and (at == len(best) or span[3] <= best[at][2]):
+                best.insert(at, tuple(span))
+        return best
 
 
 @functools.cache

@@ -173,3 +173,21 @@ def test_random_strings_in_one_letter_case_and_short_ones_are_secrets(spark):
     rows = spark.createDataFrame([*enumerate(f"see {t} there" for t in secrets + usual)], SCHEMA)
     found = {r.doc_id: [r.text[s.start : s.end] for s in r.secrets] for r in secret_scan.find_secrets(rows).collect()}
     assert [found[k] for k in range(8)] == [[s] for s in secrets] + [[]] * 4
+
+
+def test_licenses_that_differ_by_one_word(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "are made available under the terms of the Eclipse Public License 2.0": "epl",
+        "Creative Commons CC0 1.0 Universal": "cc0",
+    }
+    rows = spark.createDataFrame([*enumerate(("This program is free software: " if "redistribute it" in n else "This program and the accompanying materials " if "Eclipse" in n else "") + n for n in notices)], SCHEMA)
+    found = {r.doc_id: [s.label for s in r.licenses.spans] for r in license_match.find_licenses(rows).collect()}
+    assert [found[k] for k in range(len(notices))] == [[label] for label in notices.values()]
