@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apotheca.llm import exact_repeats, license_match, mixing, near_duplicates, quality, secret_scan, template_leaks, token_counts, toxicity
+from apotheca.llm import exact_repeats, importance, license_match, main_text, mixing, near_duplicates, quality, secret_scan, template_leaks, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +100,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text without passages of 100 bytes that occurred earlier."""
     left = exact_repeats.remove_repeats(documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's wording, and the rank of those drawn by it."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.resample(documents(spark, folder), target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
