@@ -55,6 +55,7 @@ def publish_table(df: DataFrame, database: str, name: str, folder: str) -> DataF
     write_table(df, path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")  # an existing table may lie in another folder
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

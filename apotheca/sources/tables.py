@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import functools
+import itertools
+import re
 import warnings
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +27,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def _as_path(encoded: str) -> str:
+    """A file as the readers take it: its metadata path decoded once, with characters that would match other names escaped."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(encoded))
+
+
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every file below ``path``, as ``file`` (its encoded path) and ``line``.
+
+    A session of its own deals one file to each task and hands over single lines, so a task
+    stops after the first: no file is read beyond its start, however large it is.
+    """
+    probe = spark.newSession()
+    for key, value in {"files.openCostInBytes": "1t", "files.maxPartitionBytes": "1t", "files.minPartitionNum": "1", "execution.arrow.maxRecordsPerBatch": "1"}.items():
+        probe.conf.set(f"spark.sql.{key}", value)
+    lines = probe.read.text(path, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return lines.mapInArrow(lambda batches: itertools.islice((b for b in batches if b.num_rows), 1), lines.schema)
+
+
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files below a path, grouped by their header line.
 
     Spark takes the first file's header for all files of one read, so files that order
     their columns differently have to be read apart.
     """
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
-    )
-    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    return [sorted(r.files) for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+    grouped = first_lines(spark, path).groupBy("line").agg(F.collect_list("file").alias("files")).orderBy("line")
+    return [sorted(map(_as_path, row.files)) for row in grouped.collect()]
 
 
 def read_daily_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -97,13 +115,13 @@ def read_daily_csv_as_uploads(spark: SparkSession, path: str, outlet_id: int = 0
     Headers are matched by name after :func:`header_key`, so ``Weekday Name``
     feeds ``weekday_name`` and extra columns are ignored. Every cell is read as
     text and the measures are cast, so a bad cell becomes null instead of
-    failing the read. Each file is one upload: ``source_file`` is its path,
+    failing the read. Each file is one upload: ``source_file`` is its path as stored,
     ``uploaded_at`` its modification time and ``upload_id`` a hash of both, so
     a file replaced under the same name becomes a later upload of that file.
     Files without an ``outlet_id`` column belong to ``outlet_id``.
     """
     parts = [_as_uploads(spark.read.csv(files, header=True), outlet_id) for files in files_by_header(spark, path)]
-    return functools.reduce(DataFrame.union, parts)
+    return functools.reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], DAILY_UPLOADS)
 
 
 def _as_uploads(raw: DataFrame, outlet_id: int) -> DataFrame:
@@ -118,7 +136,7 @@ def _as_uploads(raw: DataFrame, outlet_id: int) -> DataFrame:
     measures = [f.name for f in DAILY_UPLOADS.fields if f.dataType.typeName() == "double"]
     return keyed.select(
         F.xxhash64(F.col("_metadata.file_path"), modified).alias("upload_id"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.try_url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("source_file"),
         modified.alias("uploaded_at"),
         (F.col("outlet_id").try_cast("bigint") if "outlet_id" in present else F.lit(outlet_id).cast("bigint")).alias(
             "outlet_id"

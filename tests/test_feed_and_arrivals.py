@@ -94,6 +94,12 @@ def test_decode_arrivals(spark):
         (4, T0, '{"Records":[{"eventTime":"t0","s3":{"bucket":{"name":"rx'),
         (5, T0, '{"Service":"ObjectStore","Event":"TestEvent"}'),
         (6, T0, '{"Records":[]}'),
+        (7, T0, _event("raw/c.csv") + " \n"),
+        (8, T0, _event("raw/d.csv") + "}"),
+        (9, T0, _event("raw/e.csv") + " junk {}"),
+        (10, T0, _event("raw/f.csv") + "," + _event("raw/g.csv")),
+        (11, T0, None),
+        (12, T0, ""),
     ]
     rows = sorted(
         (r.notification_id, r.record_index, r.object_key, r.event_time)
@@ -104,6 +110,7 @@ def test_decode_arrivals(spark):
         (2, 0, "raw/año.csv", "t0"),
         (2, 1, "raw/b.csv", "t1"),
         (3, 0, None, "t0"),
+        (7, 0, "raw/c.csv", "t0"),
     ]
 
 

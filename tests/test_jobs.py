@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import tempfile
 import warnings
 
@@ -13,7 +14,8 @@ from apotheca.operators import dispense, uploads
 from apotheca.plans.daily_job import run_daily_job
 from apotheca.sources.schemas import DAILY_UPLOADS, DISPENSE_LINES, YOY_GROWTH
 from apotheca.sources.sinks import export_csv
-from apotheca.sources.tables import read_daily_csv, read_daily_csv_as_uploads, read_result_csv
+from apotheca.sources.tables import first_lines, read_daily_csv, read_daily_csv_as_uploads, read_result_csv
+from apotheca.sources.versions import publish_version, read_version, version_numbers
 from apotheca.streaming import dispense_rollup, refresh
 from tests.rows import T0, clean_month_rows, line_row, lines_df, upload_row, uploads_df
 from tests.test_feed_and_arrivals import _classes
@@ -92,7 +94,7 @@ def test_refresh_on_arrival_equals_batch_and_resumes(spark):
         _land(spark, df.where(cond), f"{landing}/part-{k}")
         stream = spark.readStream.schema(DAILY_UPLOADS).parquet(f"{landing}/*")
         refresh.start_refresh_on_arrival(stream, out, ckpt, available_now=True).awaitTermination()
-    streamed = spark.read.parquet(f"{refresh.published_path(out)}/mom_trends")
+    streamed = refresh.published_table(spark, out, "mom_trends")
     batch = run_daily_job(spark, df, _tmp(), register=False).table("mom_trends")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     log = refresh.batch_log(spark, out)
@@ -206,3 +208,77 @@ def test_daily_csv_columns_are_matched_by_name(spark, tmp_path):
     assert {(r.datum, r.M01AB, r.M01AE) for r in inferred.collect()} == {("1/1/2020", 1, 8), ("1/2/2020", 2, 9)}
     uploads = read_daily_csv_as_uploads(spark, str(tmp_path))
     assert {(r.datum, r.m01ab, r.m01ae) for r in uploads.collect()} == {("1/1/2020", 1.0, 8.0), ("1/2/2020", 2.0, 9.0)}
+
+
+def test_daily_csv_files_may_have_any_name(spark, tmp_path):
+    names = ["sales 2021.csv", "100% final.csv", "a+b%20c.csv", "daily [1] {x}*?.csv", "año.CSV"]
+    for k, name in enumerate(names):
+        order = ("datum", "M01AB") if k % 2 else ("M01AB", "datum")
+        cells = {"datum": "1/1/2020", "M01AB": str(k)}
+        (tmp_path / name).write_text("\n".join(",".join(line) for line in (order, [cells[c] for c in order])) + "\n")
+    (tmp_path / "empty.csv").write_text("")
+    found = read_daily_csv_as_uploads(spark, str(tmp_path)).collect()
+    assert {(r.source_file.rsplit("/", 1)[1], r.m01ab, r.datum) for r in found} == {(n, float(k), "1/1/2020") for k, n in enumerate(names)}
+    assert read_daily_csv(spark, str(tmp_path)).count() == len(names)
+
+
+def test_only_first_lines_are_read_for_headers(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("datum,M01AB\n" + "1/1/2020,5\n" * 300_000)
+    lines = first_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == 2  # each task stops after one line of its file
+    assert [r.line for r in lines.collect()] == ["datum,M01AB"] * 2
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") != "1"
+
+
+def test_a_batch_republishes_only_the_outlets_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "MOST_FOLDERS", 2)
+    out, n = str(tmp_path), 120
+    by_outlet = lambda k, **change: uploads_df(spark, clean_month_rows(k, n, **change))
+    moved = by_outlet(3).withColumn("outlet_id", F.lit(4).cast("bigint")).withColumn("upload_id", F.col("upload_id") + 1)
+    batches = [by_outlet(1).union(by_outlet(2)).union(by_outlet(3)), by_outlet(2, base=30.0, upload_id=2), moved, by_outlet(2, upload_id=3)]
+    for k, batch in enumerate(batches):
+        refresh.refresh_batch(batch, k, out)
+        refresh.refresh_batch(batch, k, out)  # a replay changes nothing
+    versions = [read_version(spark, out, k).parts["daily_enriched"] for k in version_numbers(spark, out)]
+    group = {k: spark.range(1).select(refresh.outlet_group(F.lit(k).cast("bigint"))).first()[0] for k in (1, 2, 3, 4)}
+    assert len(versions) == 4 and len({v[group[1]] for v in versions}) == 1 and len({v[group[2]] for v in versions}) == 3
+    assert group[3] not in versions[2]  # its files were uploaded again by another outlet
+    everything = functools.reduce(lambda a, b: a.union(b), batches)
+    run = run_daily_job(spark, everything, f"{out}/batch", register=False)
+    for name in ("daily_enriched", "monthly_summary", "mom_trends", "quality_report"):
+        live, whole = refresh.published_table(spark, out, name), run.table(name)
+        assert live.count() == whole.count() and live.exceptAll(whole.select(live.columns)).count() == 0
+    assert refresh.read_received(spark, out).count() == everything.count()
+
+
+def test_rollup_batches_read_and_write_only_their_months(spark, tmp_path):
+    out, classes = str(tmp_path), _classes(spark)
+    at = lambda month, day: dt.datetime(2020, month, day, 12)
+    lines = [[line_row(10 * k + m, sold_at=at(m, 1 + k % 3), quantity=float(k + 1)) for m in months] for k, months in enumerate([(1, 2, 3), (3,), (3,), (3, 4), (1,)])]
+    lines[2].append(lines[0][2])  # a copy of an earlier line
+    for k, batch in enumerate(lines):
+        dispense_rollup.add_lines(dispense_rollup.valid_lines(lines_df(spark, batch), classes), k, out, most_folders=2)
+    versions = [read_version(spark, out, k) for k in version_numbers(spark, out)]
+    for table in ("lines", "days"):
+        assert versions[3].parts[table]["2020-01"] == versions[0].parts[table]["2020-01"]
+        assert versions[4].parts[table]["2020-02"] == versions[0].parts[table]["2020-02"]
+    assert max(len(folders) for folders in versions[-1].parts["lines"].values()) <= 2
+    days = dispense_rollup.read_rollup(spark, out)
+    whole = dispense.daily_rollup(dispense.validated_lines(lines_df(spark, sum(lines, [])), classes))
+    assert sorted(days.collect()) == sorted(whole.collect())
+
+
+def test_versions_switch_together_and_survive_failed_runs(spark, tmp_path):
+    root, small = str(tmp_path), spark.range(3)
+    assert read_version(spark, root).number == 0
+    publish_version(spark, root, {"a": small, "b": small})
+    broken = small.select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        publish_version(spark, root, {"a": spark.range(9), "b": broken})
+    assert [read_version(spark.newSession(), root).table(spark, t).count() for t in "ab"] == [3, 3]
+    publish_version(spark, root, {"a": spark.range(5), "b": spark.range(0)})
+    assert [read_version(spark, root).table(spark, t).count() for t in "ab"] == [5, 0]
+    assert read_version(spark, root, 1).table(spark, "a").count() == 3 and version_numbers(spark, root) == [1, 2]
+    with pytest.raises(LookupError):
+        read_version(spark, root, 3)
