@@ -7,7 +7,9 @@ differ on nothing else. Short windows of a text are compressed with both; the
 bytes that the toxic dictionary saves, over a text, are turned into a probability by a
 logistic curve fitted on labelled documents that the dictionaries weren't trained on.
 
-Null text counts as empty. Empty texts get the score of a text without any saving.
+Null text counts as empty. Empty texts get the score of a text without any saving. Repeated
+rows are scored each on its own; among labels, repeats of a row count once, and a document
+with both labels is learned from in both classes.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ WINDOW_WORDS = 12
 ORDINARY_BYTES = 48 << 10
 TOXIC_BYTES = 8 << 10
 LEVEL = 12
-LEAST_LEANING = 2.0  # standard errors between a word's shares in toxic and in ordinary texts
+LEAST_LEANING = 5.0  # standard errors between a word's shares in toxic and in ordinary texts; fewer let chance finds in
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -76,13 +78,17 @@ def savings(text: str, ordinary: bytes, toxic: bytes) -> tuple[float, float, flo
 
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> tuple[float, ...]:
-    """Logistic regression by Newton's method with a little shrinkage."""
+    """Logistic regression by Newton's method with a little shrinkage.
+
+    Both classes weigh the same, however rare one is, so a score of 0.5 parts them evenly.
+    """
     x = np.column_stack((np.ones(len(features)), features))
     w = np.zeros(x.shape[1])
+    weight = len(labels) / 2 / np.maximum(1, np.where(labels == 1, (labels == 1).sum(), (labels == 0).sum()))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (labels - p) - 0.1 * w
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
+        slope = x.T @ (weight * (labels - p)) - 0.1 * w
+        w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), slope)
     return tuple(map(float, w))
 
 

@@ -144,6 +144,8 @@ def test_toxicity_on_held_out_documents(spark):
     ranks, toxic = scored.toxicity.rank(), scored.toxic == 1
     area = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
     assert area > 0.9
+    caught, left_alone = (scored.toxicity[toxic] >= 0.5).mean(), (scored.toxicity[~toxic] < 0.5).mean()
+    assert caught > 0.8 and left_alone > 0.9
 
 
 def test_toxicity_in_everyday_words_that_ordinary_texts_use_too(spark):
