@@ -68,6 +68,17 @@ for _label, _name in (
         (_label, f"Creative Commons {_name} 4.0 International License"),
         (_label, f"Licensed under {_label} 4.0"),
     ]
+    for _version, _kind in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported")):
+        TEMPLATES += [(_label, f"Creative Commons {_name} {_version} {_kind} License"), (_label, f"Licensed under {_label} {_version}")]
+# Licences named in short. A version of its own for each label, since the fullest match decides.
+for _label, _name in (("gpl", "GNU General Public License"), ("lgpl", "GNU Lesser General Public License"), ("agpl", "GNU Affero General Public License")):
+    TEMPLATES.append((_label, _name))
+    for _version in ("2", "2.1", "3") if _label == "lgpl" else ("1", "2", "3"):
+        TEMPLATES += [(f"{_label}-{_version}" if _label == "gpl" else _label, f"{_name} {_word}{_version}") for _word in ("v", "version ")]
+for _version in ("1.0", "1.1", "2.0"):
+    TEMPLATES.append((f"mpl-{_version.removesuffix('.0')}", f"Mozilla Public License Version {_version}"))
+    TEMPLATES.append((f"apache-{_version.removesuffix('.0')}", f"Licensed under the Apache License, Version {_version}"))
+TEMPLATES += [("bsd", f"BSD {_clauses}-Clause License") for _clauses in (2, 3, 4)]
 TEMPLATES = list(dict.fromkeys(TEMPLATES))
 LEAST_RUN = 3  # words of a template in a row that count
 MOST_GAP = 4  # words between two chained runs

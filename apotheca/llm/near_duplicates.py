@@ -18,6 +18,7 @@ left alone. Rows that repeat an id belong to one document and get the same group
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, t
 
 SHINGLE = 5
 SKETCH = 32
-#: Two sketches of linked documents share at least so many values, but for one pair in billions.
-LEAST_SHARED = 12
+#: Sketches of linked documents share fewer values than :func:`least_shared` in one pair of so many.
+MISSED = 10_000_000
 
 #: The longer sketches that are compared within a family, and how far below its mean their
 #: overlap may lie: six standard deviations.
@@ -75,6 +76,22 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip((sizes, a, b, sketches), kinds)], _SKETCHED.names)
 
 
+def least_shared(share: int) -> int:
+    """How many values two sketches share at least if ``share`` percent of their sets' union is shared.
+
+    Each value of the union's own sketch is shared with that chance. Below some 45 percent,
+    linked sketches may share nothing, and candidates can't be found by them.
+    """
+    p, below = share / 100, 0.0
+    for least in range(SKETCH + 1):
+        below += math.comb(SKETCH, least) * p**least * (1 - p) ** (SKETCH - least)
+        if below * MISSED > 1:
+            break
+    if not least:
+        raise ValueError(f"sketches of {SKETCH} values can't find links of {share} percent")
+    return min(least, 12)
+
+
 def _families(entries: DataFrame, share: int) -> DataFrame:
     """Entries (``rep``) that share a rare retained value with others, and their ``family``.
 
@@ -85,7 +102,7 @@ def _families(entries: DataFrame, share: int) -> DataFrame:
     kept = F.least("size", F.lit(SKETCH))
     # up to this size a linked partner's sketch is its whole set too
     whole = F.col("size") * 100 <= SKETCH * share
-    least = F.when(whole, F.ceil(F.col("size") * share / 100)).otherwise(LEAST_SHARED)
+    least = F.when(whole, F.ceil(F.col("size") * share / 100)).otherwise(least_shared(share))
     ranked = values.join(shared, "value").groupBy("rep", "size").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("rare"))
     alone = kept - F.size("rare")
     prefix = F.slice("rare", 1, F.greatest(kept - least + 1 - alone, F.lit(0)).cast("int"))

@@ -151,7 +151,7 @@ def judge_quality(
     verdict = F.struct(
         *[F.col(counts)[c].alias(c) for c in COUNTS], failed.alias("base_failed"), (~failed & F.coalesce(usual, F.lit(True))).alias("kept")
     )
-    return judged.select(*[column(docs, c) for c in docs.columns if c != into], verdict.alias(into))
+    return judged.select(*[column(docs, c) for c in docs.columns if c.lower() != into.lower()], verdict.alias(into))
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:

@@ -17,7 +17,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apotheca.llm.frames import column, text_of
+from apotheca.llm.frames import column, free_name, text_of
 
 ASSIGNED = (
     r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]"""
@@ -77,32 +77,43 @@ def _plogp(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
 
-def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits per character, of any ``window`` characters in a row.
+def _piece_entropy(piece: Column, window: int) -> Column:
+    """The largest entropy of any window within a short piece.
 
     With n(c) the count of c in the window of w characters, the entropy is
     log2(w) - sum(n(c) log2 n(c)) / w. A step of the window changes two of the counts, so
     the sum is corrected by their terms alone.
     """
     count = lambda part, char: (F.length(part) - F.length(F.replace(part, char, F.lit("")))).cast("double")
-    first = F.substring(value, 1, window)
+    first = F.substring(piece, 1, window)
     begin = F.aggregate(
         F.array_distinct(F.split(first, "")), F.lit(0.0), lambda total, c: total + F.when(c == "", 0.0).otherwise(_plogp(count(first, c)))
     )
 
     def step(state: Column, at: Column) -> Column:
-        shared = F.substr(value, at + 1, F.lit(window - 1))  # what both windows hold
-        leaves, enters = F.substr(value, at, F.lit(1)), F.substr(value, at + window, F.lit(1))
+        shared = F.substr(piece, at + 1, F.lit(window - 1))  # what both windows hold
+        leaves, enters = F.substr(piece, at, F.lit(1)), F.substr(piece, at + window, F.lit(1))
         gone, come = count(shared, leaves), count(shared, enters)
         total = state["total"] - _plogp(gone + 1) + _plogp(gone) - _plogp(come) + _plogp(come + 1)
         return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
 
-    steps = F.when(F.length(value) > window, F.sequence(F.lit(1), F.length(value) - window)).otherwise(F.array().cast("array<int>"))
+    steps = F.when(F.length(piece) > window, F.sequence(F.lit(1), F.length(piece) - window)).otherwise(F.array().cast("array<int>"))
     least = F.aggregate(steps, F.struct(begin.alias("total"), begin.alias("least")), step, lambda s: s["least"])
-    size = F.least(F.length(value), F.lit(window)).cast("double")
+    size = F.least(F.length(piece), F.lit(window)).cast("double")
     return F.log2(size) - least / size
 
 
+def highest_window_entropy(value: Column, window: int = WINDOW) -> Column:
+    """The largest Shannon entropy, in bits per character, of any ``window`` characters in a row.
+
+    The string is first cut into pieces of as many windows as the window has characters, so
+    the time it takes grows with its length alone. Of a shorter string, all characters count.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{{window},{2 * window - 1}}})).{{1,{window}}}"), F.lit(1))
+    whole = F.when(F.length(value) < window, F.array(value)).otherwise(pieces)
+    return F.aggregate(whole, F.lit(0.0), lambda most, piece: F.greatest(most, _piece_entropy(piece, window)))
+
+
 def _looks_random(value: Column, allowed: tuple[str, ...]) -> Column:
     # a string shorter than the window can't reach as many bits
     bits = highest_window_entropy(value) * F.log2(F.lit(float(WINDOW))) / F.log2(F.least(F.length(value), F.lit(WINDOW)).cast("double"))
@@ -135,7 +146,7 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", all
     searched = F.when(F.regexp_like(whole, F.lit(TRACES)), F.struct(named.alias("named"), random.alias("random"))).otherwise(
         F.struct(nothing.alias("named"), nothing.alias("random"))
     )
-    found = docs.select(*[column(docs, c) for c in docs.columns if c != into], searched.alias(into))
+    found = docs.select(*[column(docs, c) for c in docs.columns if c.lower() != into.lower()], searched.alias(into))
     both = column(found, into)
     fresh = F.filter(both["random"], lambda r: ~F.exists(both["named"], lambda n: (n["start"] < r["end"]) & (r["start"] < n["end"])))
     return found.withColumn(into, F.array_sort(F.concat(both["named"], fresh)))
@@ -151,7 +162,7 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", **
 
     Overlapping spans become one mask. A null text stays null.
     """
-    spans = "_secrets_of_" + text
+    spans = free_name(docs, "_secrets")
     found = find_secrets(docs, text, spans, **options)
     whole = text_of(found, text)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))

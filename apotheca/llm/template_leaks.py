@@ -223,12 +223,15 @@ def _length(question: str) -> int:
     return len(textscan.words(next(textscan.blocks(pa.array([question]))), textscan.ALPHANUMERIC).hash)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_words: int = 8) -> DataFrame:
     """The documents that share no passage with the benchmark, with their columns as they were.
 
+    A passage of fewer than ``least_words`` words proves nothing: a question such as "Why?"
+    would remove every text with that word. :func:`find_leaks` lists such matches too.
     Documents are told apart by their text, so ids may repeat or be null.
     """
     key = free_name(docs, "_text_key")
     keyed = docs.withColumn(key, F.md5(text_of(docs, text)))
-    leaked = stored(find_leaks(keyed, benchmark, doc_id=key, text=text).select(F.col("doc_id").alias(key)).distinct(), "leaked-texts")
+    found = find_leaks(keyed, benchmark, doc_id=key, text=text).where(F.col("n_words") >= least_words)
+    leaked = stored(found.select(F.col("doc_id").alias(key)).distinct(), "leaked-texts")
     return keyed.join(broadcast_if_small(leaked), key, "left_anti").select(*[column(keyed, c) for c in docs.columns])

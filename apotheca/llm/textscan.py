@@ -1,6 +1,6 @@
 """Vectorised scanning of text columns inside Arrow functions.
 
-Texts are handled as UTF-8 bytes in blocks of about a megabyte, since each byte takes some
+Texts are handled as UTF-8 bytes in blocks of about a quarter megabyte, since each byte takes some
 fifty while it is scanned. Memory then stays bounded however many rows a batch holds. Words
 are maximal runs of bytes of one class, and each gets a 64-bit hash that depends on its
 bytes alone. Nulls count as empty texts.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -70,11 +70,19 @@ class Block:
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string array into blocks of whole texts; a longer text is a block of its own."""
+    """Cut a string array into blocks of whole texts; a longer text is a block of its own.
+
+    Afterwards Arrow's unused memory goes back to the system. It would stay with the worker
+    process, which outlives the task and may wait idle while others run.
+    """
     if not len(texts):
         return
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not (pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)):
+        texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")
+    width = np.int32 if pa.types.is_string(texts.type) else np.int64
+    offsets = np.frombuffer(texts.buffers()[1], width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     at = 0
@@ -83,6 +91,7 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         end = min(end, len(texts))
         yield Block(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at])
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

@@ -20,9 +20,10 @@ from pyspark.sql.types import LongType
 
 from apotheca.llm.frames import column, text_of
 
-BATCH_CHARS = 4 << 20
-#: Distinct pieces whose counts a worker remembers before it starts afresh.
-KNOWN_PIECES = 1 << 19
+BATCH_BYTES = 4 << 20
+#: Distinct pieces whose counts a worker remembers before it starts afresh, and the longest of them.
+#: Longer pieces, such as paragraphs of languages written without spaces, seldom come again.
+KNOWN_PIECES, KNOWN_CHARS = 1 << 19, 40
 
 
 @functools.cache
@@ -52,12 +53,15 @@ def _count(texts: pa.Array, path: str) -> pa.Array:
         known.update(zip(fresh, map(len, encode(fresh, add_special_tokens=False))))
         counts.extend(sum(map(known.__getitem__, pieces)) for pieces in waiting)
         waiting.clear()
+        for piece in fresh:
+            if len(piece) > KNOWN_CHARS:
+                del known[piece]
 
     for text in texts:
         whole = text.as_py() or ""
         waiting.append(whole.replace("\n", " ").split(" "))
-        held += len(whole)
-        if held >= BATCH_CHARS:
+        held += len(whole.encode())
+        if held >= BATCH_BYTES:
             flush()
             held = 0
     flush()

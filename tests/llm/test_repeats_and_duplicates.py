@@ -12,7 +12,7 @@ import pytest
 from apotheca.llm import exact_repeats
 from apotheca.llm.components import connected_components
 from apotheca.llm.exact_repeats import remove_repeats
-from apotheca.llm.near_duplicates import connecting_links, drop_near_duplicates, near_duplicates
+from apotheca.llm.near_duplicates import connecting_links, drop_near_duplicates, least_shared, near_duplicates
 from apotheca.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string"
@@ -114,3 +114,9 @@ def test_dropping_near_duplicates_keeps_other_columns(spark):
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(101, 100), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {*((k, 0) for k in range(1, 41)), (101, 100)}
+
+
+def test_least_overlap_follows_the_similarity():
+    assert [least_shared(s) for s in (90, 85, 80)] == [12, 12, 12] and 0 < least_shared(60) < least_shared(70) < 12
+    with pytest.raises(ValueError, match="30 percent"):
+        least_shared(30)

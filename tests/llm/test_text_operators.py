@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -69,16 +70,45 @@ def test_window_entropy_equals_recounting(spark):
     value = "aabbccddeeff00112233445566778899zzzzzzzzzzzz"  # made up
     entropy = lambda w: -sum(n / len(w) * np.log2(n / len(w)) for n in Counter(w).values())
     expected = max(entropy(value[i : i + 24]) for i in range(len(value) - 23))
-    found = spark.createDataFrame([(value,)], "v string").select(secret_scan.highest_window_entropy(F.col("v"))).first()[0]
-    assert found == pytest.approx(expected)
-
-
-def test_token_counts_equal_the_tokenizer(docs):
+    highest = lambda values: [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(secret_scan.highest_window_entropy(F.col("v"))).collect()]
+    assert highest([value]) == pytest.approx([expected])
+    rng = np.random.default_rng(6)
+    values = ["".join(rng.choice(list("abcdefgh0123456789XYZ")[: 3 + n % 19], n)) for n in range(1, 120)]  # made up
+    each = [max(entropy(v[i : i + 24]) for i in range(max(1, len(v) - 23))) for v in values]
+    assert highest(values) == pytest.approx(each)
+
+
+def test_long_strings_take_time_in_proportion(spark):
+    rng = np.random.default_rng(7)
+    long = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ0123456789+/"), 300_000))  # made up, like an embedded image
+    began = time.monotonic()
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, f"see {long} there")], SCHEMA)).first().secrets
+    assert [(s.start, s.end) for s in found if s.kind == "entropy"] == [(4, 300_004)]
+    assert time.monotonic() - began < 60
+
+
+def test_columns_that_clash_and_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "token: abcdefghijk", 5, 6, "en", "web")], "doc_id long, text string, Secrets int, _secrets int, lang string, source string")  # a made-up credential
+    assert secret_scan.mask_secrets(docs).first()[1:4] == ("[secret]", 5, 6)
+    assert secret_scan.find_secrets(docs).columns == ["doc_id", "text", "_secrets", "lang", "source", "secrets"]
+    assert quality.judge_quality(docs.withColumnRenamed("Secrets", "Quality")).columns.count("quality") == 1
+    none = docs.limit(0)
+    model = toxicity.fit_toxicity([], [])
+    results = [
+        secret_scan.find_secrets(none), secret_scan.mask_secrets(none), quality.keep_good_documents(none), license_match.find_licenses(none),
+        template_leaks.find_leaks(none, none.withColumnRenamed("doc_id", "item_id")), toxicity.score_toxicity(none, model),
+        chat_format.format_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_token_counts_equal_the_tokenizer(spark, docs):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
-    for row in token_counts.count_tokens(docs, path).collect():
+    more = spark.createDataFrame([(90, "a <|endoftext|> b<|endoftext|>"), (91, "長い文章" * 500), (92, "長い文章" * 500)], SCHEMA)
+    for row in token_counts.count_tokens(docs.union(more), path).collect():
         assert row.n_tokens == len(whole.encode(row.text or "", add_special_tokens=False).ids)
 
 
@@ -190,6 +220,25 @@ def test_licenses_that_differ_by_one_word(spark):
         "are made available under the terms of the Eclipse Public License 2.0": "epl",
         "Creative Commons CC0 1.0 Universal": "cc0",
     }
+    notices |= {
+        "Creative Commons Attribution 3.0 Unported License": "cc-by",
+        "This work is licensed under the Creative Commons Attribution 3.0 Unported License": "cc-by",
+        "Licensed under CC BY 3.0": "cc-by",
+        "GNU General Public License v3": "gpl-3",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": "gpl-2",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "lgpl",
+        "BSD 3-Clause License": "bsd",
+        "Mozilla Public License Version 2.0": "mpl-2",
+        "Licensed under the Apache License, Version 1.0": "apache-1",
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+    }
     rows = spark.createDataFrame([*enumerate(("This program is free software: " if "redistribute it" in n else "This program and the accompanying materials " if "Eclipse" in n else "") + n for n in notices)], SCHEMA)
     found = {r.doc_id: [s.label for s in r.licenses.spans] for r in license_match.find_licenses(rows).collect()}
     assert [found[k] for k in range(len(notices))] == [[label] for label in notices.values()]
+
+
+def test_a_word_alone_removes_no_document(spark):
+    docs = spark.createDataFrame([(1, "Do you know why the sky is blue"), (2, f"{PROSE} which old river runs past her quiet house")], SCHEMA)
+    asked = spark.createDataFrame([(1, "Why?"), (2, "Which old river runs past her quiet house")], "item_id long, text string")
+    assert {r.doc_id for r in template_leaks.drop_leaks(docs, asked).collect()} == {1}
+    assert {(r.doc_id, r.item_id) for r in template_leaks.find_leaks(docs, asked).collect()} == {(1, 1), (2, 2)}
