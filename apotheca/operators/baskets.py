@@ -15,11 +15,12 @@ def class_pair_affinity(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
     Lines without a receipt, a known class or a quantity above 0 don't count. A receipt is the
     set of its classes, one bit for each, so copies of a line change nothing and the feed is
     aggregated once. Few sets are left then, 255 at most for eight classes, and each pair is
-    counted from them. There may be up to 63 classes.
+    counted from them. More than 63 classes are refused.
     """
     codes = drug_classes.select(F.col("class_code").alias("code")).where("code is not null").distinct()
     numbered = codes.withColumn("at", F.row_number().over(Window.partitionBy().orderBy("code")) - 1)
-    classes = materialize(numbered.select("code", F.expr("shiftleft(1L, at)").alias("bit")), "class_bits")
+    bit = F.when(F.col("at") < 63, F.expr("shiftleft(1L, at)")).otherwise(F.raise_error(F.lit("more than 63 drug classes")).cast("long"))
+    classes = materialize(numbered.select("code", bit.alias("bit")), "class_bits")
 
     sold = lines.where("quantity > 0 and receipt_id is not null").select("receipt_id", normalized_code(F.col("class_code")).alias("code"))
     receipts = sold.join(classes, "code").groupBy("receipt_id").agg(F.bit_or("bit").alias("held"))

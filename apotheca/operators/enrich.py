@@ -126,10 +126,10 @@ def add_performance_flag(
     return joined.withColumn("performance_flag", performance_flag(F.col("_baseline"), config)).drop("_baseline")
 
 
-def performance_flag(baseline: Column, config: PortfolioConfig = PHARMACY) -> Column:
+def performance_flag(baseline: Column, config: PortfolioConfig = PHARMACY, total: Column | None = None) -> Column:
     """``Underperforming`` when the day's total is strictly below ``ratio`` times ``baseline``, else ``On Track``."""
     return F.when(
-        F.col("total_daily_sales") < baseline * F.lit(config.underperformance_ratio), F.lit(UNDERPERFORMING)
+        (F.col("total_daily_sales") if total is None else total) < baseline * F.lit(config.underperformance_ratio), F.lit(UNDERPERFORMING)
     ).otherwise(F.lit(ON_TRACK))
 
 

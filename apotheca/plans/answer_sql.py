@@ -9,9 +9,11 @@ value half up, as Spark's ``round`` does.
 from __future__ import annotations
 
 from apotheca.operators.arrivals import ARRIVAL_RECONCILIATION_SQL, DECODE_ARRIVALS_SQL
+from apotheca.operators.calendar_cells import MISREAD_CALENDAR_CELLS_SELECT
 from apotheca.operators.dispense import CODE_PADDING_SQL, DISPENSE_ROLLUP_CTE, DISTINCT_LINES_CTE
 from apotheca.operators.enrich import DAILY_ENRICHED_CTE
 from apotheca.operators.quality import DAILY_RULE_VIOLATIONS_SELECT, QUALITY_GATE_CTE, QUALITY_REPORT_CTE, _report_cte
+from apotheca.operators.sales_cube import SALES_CUBE_SELECT
 from apotheca.operators.trends import MOM_TREND_LABEL_SQL, MONTHLY_SUMMARY_CTE
 from apotheca.operators.uploads import CURRENT_DAILY_ROWS_CTE, CURRENT_DAILY_ROWS_SQL, SUPERSEDED_UPLOADS_SQL
 
@@ -476,4 +478,6 @@ chain_growth AS (
     FROM (SELECT *, lag(monthly_sales) OVER (ORDER BY year NULLS FIRST, month NULLS FIRST) AS prev_month_sales FROM chain_months)
 )
 SELECT *, {MOM_TREND_LABEL_SQL} AS mom_trend FROM chain_growth""",
+    "misread_calendar_cells": f"WITH {CURRENT_DAILY_ROWS_CTE}," + MISREAD_CALENDAR_CELLS_SELECT.replace("{date_sql}", US_DATE_SQL),
+    "sales_cube": f"{ALL_FEEDS},{SALES_CUBE_SELECT}",
 }

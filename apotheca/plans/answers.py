@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from apotheca.config import PHARMACY
 from apotheca.functions.calendar import parse_us_date
 from apotheca.operators import arrivals, baskets, comparisons, coverage, dispense, forecast, portfolio, quality, reports, trends, uploads
+from apotheca.operators.calendar_cells import misread_calendar_cells as misread_cells
 from apotheca.operators.enrich import enrich_daily
+from apotheca.operators.sales_cube import sales_cube as cube_of_sales
 from apotheca.plans.daily_job import DailyFrames, daily_frames, publish_to_catalog, run_daily_job
 from apotheca.session import checkpoint_root, new_run_dir
 from apotheca.sources.schemas import RESULT_SCHEMAS, YOY_GROWTH
@@ -531,10 +533,14 @@ def daily_corrections_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.table("current_daily_rows")
 
 
+def _all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = uploads.current_daily_rows(_uploads(spark, tables_dir))
+    return current.unionByName(dispense.as_upload_rows(_outlet_days(spark, tables_dir)))
+
+
 def all_feeds_etl_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gated job over uploaded files and the point-of-sale feed together; the chain's monthly trends."""
-    current = uploads.current_daily_rows(_uploads(spark, tables_dir))
-    days = current.unionByName(dispense.as_upload_rows(_outlet_days(spark, tables_dir)))
+    days = _all_feeds(spark, tables_dir)
     run = run_daily_job(spark, days, new_run_dir(spark, "all_feeds_job"), current_is_input=True)
     return trends.mom_trends(trends.monthly_summary(run.table("daily_enriched"), ()), ())
 
@@ -575,3 +581,15 @@ def report_files_status_tally(spark: SparkSession, tables_dir: str) -> DataFrame
             *[F.when(known, F.col(c)).alias(c) for c in ("pass_count", "fail_count", "warn_count")],
         ))
     return reduce(DataFrame.unionByName, tallies)
+
+
+def misread_calendar_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, year, month and weekday cells that the daily job can't read or reads wrongly, written before any gate acts."""
+    return _written(spark, misread_cells(uploads.current_daily_rows(_uploads(spark, tables_dir))), "misread_calendar_cells")
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of the whole chain by every combination of year, quarter, town and therapy group, written as a table."""
+    days = _written(spark, _all_feeds(spark, tables_dir), "all_feeds_days")
+    published = daily_frames(days, current_rows=days).published
+    return _written(spark, cube_of_sales(published, read_table(spark, tables_dir, "outlets")), "sales_cube")

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from apotheca.config import PHARMACY
 from apotheca.operators.baskets import class_pair_affinity
 from apotheca.operators.comparisons import decline_drivers, like_for_like_growth
+from apotheca.operators.enrich import performance_flag
+from apotheca.operators.flag_changes import flag_changes
 from apotheca.operators.forecast import forecast_ahead, forecast_held_out
 from apotheca.operators.quality import find_status_column
 from apotheca.operators.uploads import future_dated_rows, merge_corrections
 from apotheca.plans import answers
-from apotheca.plans.daily_job import publish_to_catalog
+from apotheca.plans.daily_job import performance_flag_changes, publish_daily_version, publish_to_catalog, run_daily_job, version_overview
 from tests.conftest import data_root
 from tests.rows import T0, clean_month_rows, line_row, lines_df, upload_row, uploads_df
 
@@ -113,3 +115,48 @@ def test_reports_are_tallied_from_their_files(spark):
     found = answers.report_files_status_tally(spark, os.path.join(data_root(), "sf0.001")).collect()
     assert {r.report_name: r.status_column for r in found} == {"quality_report": "status", "dispense_quality_report": "check status", "chain_quality_report": "status_code"}
     assert all(r.pass_count + r.fail_count + r.warn_count > 0 for r in found)
+
+
+def test_more_classes_than_bits_are_refused(spark):
+    classes = spark.range(64).select(F.format_string("C%02d", "id").alias("class_code"))
+    with pytest.raises(Exception, match="more than 63 drug classes"):
+        class_pair_affinity(lines_df(spark, [line_row(1)]), classes)
+
+
+def test_flag_changes_name_what_was_enough(spark):
+    def daily(mean_day: float, **totals: float):
+        # nine days at one level set the mean; the last days are compared
+        days = [mean_day] * 9 + list(totals.values())
+        rows = [(1, dt.date(2020, 1, 1 + k), float(t)) for k, t in enumerate(days)]
+        df = spark.createDataFrame(rows, "outlet_id long, sale_date date, total_daily_sales double")
+        mean = sum(days) / len(days)
+        return df.withColumn("performance_flag", performance_flag(F.lit(mean))), mean
+
+    old, old_mean = daily(100, a=90, b=70, c=79, d=60)
+    new, new_mean = daily(110, a=50, b=75, c=79, d=60)
+    ratio = PHARMACY.underperformance_ratio
+    expected, at = {}, lambda total, mean: total < ratio * mean
+    for day, (before, after) in enumerate([*[(100, 110)] * 9, (90, 50), (70, 75), (79, 79), (60, 60)], 1):
+        was, now = at(before, old_mean), at(after, new_mean)
+        if was != now:
+            alone = (at(after, old_mean) == now, at(before, new_mean) == now)
+            expected[day] = {(True, True): "either", (True, False): "sales", (False, True): "baseline", (False, False): "together"}[alone]
+    found = flag_changes(old, new).collect()
+    assert expected and {r.sale_date.day: r.reason for r in found} == expected
+    assert all((r.old_mean, r.new_mean) == (pytest.approx(old_mean), pytest.approx(new_mean)) for r in found)
+
+
+def test_daily_versions_end_in_the_batch_tables(spark, tmp_path):
+    root, first = str(tmp_path), uploads_df(spark, clean_month_rows(1, 120))
+    later = uploads_df(spark, clean_month_rows(1, 31, base=1.0, upload_id=2)).withColumn("uploaded_at", F.expr("uploaded_at + interval 1 year"))
+    assert performance_flag_changes(spark, root).count() == 0 and version_overview(spark, root).count() == 0
+    publish_daily_version(first, root)
+    publish_daily_version(first.union(later), root)
+    run = run_daily_job(spark, first.union(later), f"{root}/batch", register=False)
+    rows = {(r.version, r.table_name): r for r in version_overview(spark, root).collect()}
+    assert len(rows) == 8 and {k[0] for k, r in rows.items() if r.is_current} == {2}
+    assert rows[2, "daily_enriched"].row_count == 120 and rows[2, "quality_report"].sales is None
+    assert rows[2, "mom_trends"].sales == run.table("mom_trends").groupBy().sum("monthly_sales").first()[0]
+    assert rows[1, "mom_trends"].last_upload_at < rows[2, "mom_trends"].last_upload_at
+    changed = performance_flag_changes(spark, root).collect()
+    assert changed and {r.version for r in changed} == {2} and {r.sale_date.month for r in changed if r.reason != "baseline"} <= {1}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import json
 import tempfile
 import warnings
 
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from apotheca.operators import dispense, uploads
 from apotheca.plans.daily_job import run_daily_job
-from apotheca.sources.schemas import DAILY_UPLOADS, DISPENSE_LINES, YOY_GROWTH
+from apotheca.sources.schemas import ARRIVAL_NOTIFICATIONS, DAILY_UPLOADS, DISPENSE_LINES, YOY_GROWTH
 from apotheca.sources.sinks import export_csv
 from apotheca.sources.tables import first_lines, read_daily_csv, read_daily_csv_as_uploads, read_result_csv
 from apotheca.sources.versions import publish_version, read_version, version_numbers
-from apotheca.streaming import dispense_rollup, refresh
-from tests.rows import T0, clean_month_rows, line_row, lines_df, upload_row, uploads_df
+from apotheca.streaming import dispense_rollup, overdue, refresh
+from tests.rows import T0, clean_month_rows, line_row, lines_df, notifications_df, upload_row, uploads_df
 from tests.test_feed_and_arrivals import _classes
 
 
@@ -144,7 +145,6 @@ def test_daily_csv_reader_with_and_without_schema(spark):
 
 def test_decoding_a_stream_gives_the_table_rows(spark):
     from apotheca.operators.arrivals import decode_arrivals
-    from apotheca.sources.schemas import ARRIVAL_NOTIFICATIONS
     from tests.test_feed_and_arrivals import _event
     from tests.rows import notifications_df
 
@@ -282,3 +282,19 @@ def test_versions_switch_together_and_survive_failed_runs(spark, tmp_path):
     assert read_version(spark, root, 1).table(spark, "a").count() == 3 and version_numbers(spark, root) == [1, 2]
     with pytest.raises(LookupError):
         read_version(spark, root, 3)
+
+
+def test_overdue_announcements_are_reported_while_streams_go_on(spark, tmp_path):
+    hour = lambda n: T0 + dt.timedelta(hours=n)
+    event = lambda key: json.dumps({"Records": [{"s3": {"bucket": {"name": "rx-landing-zone"}, "object": {"key": key}}}]})
+    notes = [[(1, hour(0), event("a.csv")), (2, hour(1), event("late.csv"))], [(3, hour(40), event("a.csv")), (4, hour(60), event("b.csv"))], [(5, hour(90), event("c.csv"))]]
+    files = [[(0, "a.csv"), (26, "late.csv")], [(58, "b.csv")], [(91, "d.csv")]]
+    out, reported = str(tmp_path), []
+    for k in range(3):
+        notifications_df(spark, notes[k]).write.mode("append").parquet(f"{out}/notes")
+        uploads_df(spark, [upload_row(source_file=name, uploaded_at=hour(n)) for n, name in files[k] for _ in range(2)]).write.mode("append").parquet(f"{out}/files")
+        streams = [spark.readStream.schema(schema).parquet(f"{out}/{name}") for name, schema in (("notes", ARRIVAL_NOTIFICATIONS), ("files", DAILY_UPLOADS))]
+        overdue.start_overdue_reports(*streams, f"{out}/overdue", f"{out}/state", available_now=True).awaitTermination()
+        reported.append(sorted(r.notification_id for r in spark.read.parquet(f"{out}/overdue").collect()))
+    # the first is settled, the last one still waiting; reports stay and are never repeated
+    assert reported == [[2], [2], [2, 3]] or reported == [[], [2], [2, 3]]
