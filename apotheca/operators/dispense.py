@@ -87,6 +87,16 @@ def validated_lines(
     return coded.join(codes, coded["_code"] == codes["_known_code"]).select(*out, F.to_date("sold_at").alias("sale_date"))
 
 
+def valid_lines(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
+    """Outlet, ``sale_date`` and arrival of each valid line, redelivered copies included."""
+    codes = _class_codes(drug_classes)
+    coded = (
+        lines.where(F.col("quantity").isNotNull())
+        .select("outlet_id", "received_at", F.to_date("sold_at").alias("sale_date"), normalized_code(F.col("class_code")).alias("_code"))
+    )
+    return coded.join(codes, coded["_code"] == codes["_known_code"], "left_semi").drop("_code")
+
+
 def valid_line_days(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
     """Distinct (outlet_id, sale_date) pairs with at least one valid line.
 
@@ -94,13 +104,7 @@ def valid_line_days(lines: DataFrame, drug_classes: DataFrame) -> DataFrame:
     no line-level de-duplication is needed: the distinct on the pair combines
     on the map side to one row per outlet-day before its shuffle.
     """
-    codes = _class_codes(drug_classes)
-    coded = (
-        lines.where(F.col("quantity").isNotNull())
-        .select("outlet_id", "sold_at", normalized_code(F.col("class_code")).alias("_code"))
-    )
-    valid = coded.join(codes, coded["_code"] == codes["_known_code"], "left_semi")
-    return valid.select("outlet_id", F.to_date("sold_at").alias("sale_date")).distinct()
+    return valid_lines(lines, drug_classes).select("outlet_id", "sale_date").distinct()
 
 
 # Line columns the daily roll-up needs.

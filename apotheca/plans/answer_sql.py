@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from apotheca.operators.arrivals import ARRIVAL_RECONCILIATION_SQL, DECODE_ARRIVALS_SQL
 from apotheca.operators.calendar_cells import MISREAD_CALENDAR_CELLS_SELECT
+from apotheca.operators.decline_alerts import DECLINE_ALERTS_SELECT
 from apotheca.operators.dispense import CODE_PADDING_SQL, DISPENSE_ROLLUP_CTE, DISTINCT_LINES_CTE
 from apotheca.operators.enrich import DAILY_ENRICHED_CTE
 from apotheca.operators.quality import DAILY_RULE_VIOLATIONS_SELECT, QUALITY_GATE_CTE, QUALITY_REPORT_CTE, _report_cte
+from apotheca.operators.reporting_lag import REPORTING_LAG_SELECT
 from apotheca.operators.sales_cube import SALES_CUBE_SELECT
 from apotheca.operators.trends import MOM_TREND_LABEL_SQL, MONTHLY_SUMMARY_CTE
 from apotheca.operators.uploads import CURRENT_DAILY_ROWS_CTE, CURRENT_DAILY_ROWS_SQL, SUPERSEDED_UPLOADS_SQL
@@ -202,6 +204,9 @@ DRIVER_MONTHS = "\n    UNION ALL ".join(
     f"FROM published_daily WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY outlet_id, year, month"
     for label, total in GROUPS
 )
+GROUP_DAYS = "\n    UNION ALL ".join(
+    f"SELECT outlet_id, sale_date, '{label}' AS therapy, {total} AS sales FROM published_daily" for label, total in GROUPS
+)
 
 ANSWER_SQL = {
     "current_daily_rows": CURRENT_DAILY_ROWS_SQL,
@@ -480,4 +485,6 @@ chain_growth AS (
 SELECT *, {MOM_TREND_LABEL_SQL} AS mom_trend FROM chain_growth""",
     "misread_calendar_cells": f"WITH {CURRENT_DAILY_ROWS_CTE}," + MISREAD_CALENDAR_CELLS_SELECT.replace("{date_sql}", US_DATE_SQL),
     "sales_cube": f"{ALL_FEEDS},{SALES_CUBE_SELECT}",
+    "decline_alerts": f"{ALL_FEEDS},{DECLINE_ALERTS_SELECT}".replace("{group_days}", GROUP_DAYS),
+    "reporting_lag": f"{FEED},{REPORTING_LAG_SELECT}".replace("{date_sql}", US_DATE_SQL),
 }

@@ -17,8 +17,12 @@ from apotheca.config import PHARMACY
 from apotheca.functions.calendar import parse_us_date
 from apotheca.operators import arrivals, baskets, comparisons, coverage, dispense, forecast, portfolio, quality, reports, trends, uploads
 from apotheca.operators.calendar_cells import misread_calendar_cells as misread_cells
+from apotheca.operators.decline_alerts import decline_alerts as alerts_of_decline
 from apotheca.operators.enrich import enrich_daily
+from apotheca.operators.reporting_lag import reporting_lag as lag_of_reports
 from apotheca.operators.sales_cube import sales_cube as cube_of_sales
+from apotheca.operators.segments import outlet_segments as segments_of_outlets
+from apotheca.operators.slipped_decimals import slipped_decimals as tenfold_cells
 from apotheca.plans.daily_job import DailyFrames, daily_frames, publish_to_catalog, run_daily_job
 from apotheca.session import checkpoint_root, new_run_dir
 from apotheca.sources.schemas import RESULT_SCHEMAS, YOY_GROWTH
@@ -538,6 +542,11 @@ def _all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.unionByName(dispense.as_upload_rows(_outlet_days(spark, tables_dir)))
 
 
+def _all_feeds_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    days = _written(spark, _all_feeds(spark, tables_dir), "all_feeds_days")
+    return daily_frames(days, current_rows=days).published
+
+
 def all_feeds_etl_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gated job over uploaded files and the point-of-sale feed together; the chain's monthly trends."""
     days = _all_feeds(spark, tables_dir)
@@ -590,6 +599,31 @@ def misread_calendar_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales of the whole chain by every combination of year, quarter, town and therapy group, written as a table."""
-    days = _written(spark, _all_feeds(spark, tables_dir), "all_feeds_days")
-    published = daily_frames(days, current_rows=days).published
+    published = _all_feeds_published(spark, tables_dir)
     return _written(spark, cube_of_sales(published, read_table(spark, tables_dir, "outlets")), "sales_cube")
+
+
+# Early warnings and planning.
+
+
+def decline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which an outlet's recent sales of a therapy group were far below last year's."""
+    return alerts_of_decline(_all_feeds_published(spark, tables_dir))
+
+
+def outlet_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlets of both feeds grouped by their mix of drug classes, whether or not they may publish."""
+    return segments_of_outlets(_all_feeds(spark, tables_dir))
+
+
+def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long sales take to reach the chain, per feed and month, superseded uploads included."""
+    sent = _uploads(spark, tables_dir).select("outlet_id", parse_us_date("datum").alias("sale_date"), F.col("uploaded_at").alias("arrived_at"))
+    lines, classes = _lines(spark, tables_dir)
+    sold = dispense.valid_lines(lines, classes).select("outlet_id", "sale_date", F.col("received_at").alias("arrived_at"))
+    return lag_of_reports({"daily_file": sent, "pos_feed": sold})
+
+
+def slipped_decimals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of current uploads that were probably typed ten times too high, written before anything is published."""
+    return _written(spark, tenfold_cells(uploads.current_daily_rows(_uploads(spark, tables_dir))), "slipped_decimals")
