@@ -8,6 +8,7 @@ where it is crowded, more pieces travel and the result is the same.
 
 A phrase that stands amid ever different text would bring all its pieces to one shard. The
 strings of such a crowded anchor are dealt out one by one, by a hash of the whole string.
+Crowded anchors are known by a bitmap too; one taken for crowded by chance loses no match.
 
 A shard keeps the earliest of equal pieces. It sorts the suffixes of the rest by induced
 sorting; permuted common prefixes of 100 bytes show which strings are equal, and all but
@@ -28,12 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from apotheca.llm import textscan
-from apotheca.llm.frames import column, stored, text_of
+from apotheca.llm.frames import bitmap_of, column, in_bitmap, stored, text_of
 from apotheca.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 LENGTH = 100
 ANCHOR = 24
 FILTER_BITS = 27
+CROWD_BITS = 24
 SHARD_BYTES = 1 << 20
 CROWD = 8192  # different pieces of one anchor that are too many for a shard
 SAMPLED = 8  # one document in so many shows whether an anchor's pieces differ
@@ -108,7 +110,7 @@ _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int
 
 
 def _repeated_anchors(texts: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bitmap of the anchors that occur at least twice, and the sorted hashes of the crowded ones."""
+    """Bitmaps of the anchors that occur at least twice, and of the crowded ones."""
 
     @F.arrow_udf(ArrayType(LongType()))
     def anchors(column: pa.Array) -> pa.Array:
@@ -120,13 +122,8 @@ def _repeated_anchors(texts: DataFrame, crowd: int) -> tuple[np.ndarray, np.ndar
 
     counted = texts.select(F.explode(anchors("text")).alias("h")).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
     twice = stored(counted, "repeated-anchors")
-    bit = F.expr(f"h & {(1 << FILTER_BITS) - 1}")
-    words = twice.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
-    frequent = np.sort(twice.where(F.col("n") > crowd).select("h").toArrow()["h"].to_numpy())
-    return bitmap, _crowded(texts, frequent, crowd) if len(frequent) else frequent
+    frequent = bitmap_of(twice.where(F.col("n") > crowd), "h", CROWD_BITS)
+    return bitmap_of(twice, "h", FILTER_BITS), _crowded(texts, frequent, crowd) if frequent.any() else frequent
 
 
 def _crowded(texts: DataFrame, frequent: np.ndarray, crowd: int) -> np.ndarray:
@@ -137,13 +134,13 @@ def _crowded(texts: DataFrame, frequent: np.ndarray, crowd: int) -> np.ndarray:
         for batch in batches:
             for block in textscan.blocks(batch.column(0)):
                 start, end, hashes = pieces(block)
-                there = np.isin(hashes.view(np.int64), wanted.value)
+                there = in_bitmap(wanted.value, hashes)
                 prints = textscan._hashes(block.data, start[there], end[there])
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[there].view(np.int64)), pa.array(prints.view(np.int64))], ["h", "print"])
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
     kinds = sample.mapInArrow(differing, "h long, print long").distinct().groupBy("h").agg(F.count("*").alias("n"))
-    return np.sort(kinds.where(F.col("n") > crowd // SAMPLED).select("h").toArrow()["h"].to_numpy())
+    return bitmap_of(kinds.where(F.col("n") > crowd // SAMPLED), "h", CROWD_BITS)
 
 
 def _single_strings(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,12 +162,11 @@ def _cut_pieces(texts: DataFrame, crowd: int) -> DataFrame:
                 ids = batch.column(0).slice(row, len(block)).to_numpy(False)
                 row += len(block)
                 start, end, hashes = pieces(block)
-                bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
-                there = (bitmap[(bit >> np.uint64(6)).astype(np.int64)].view(np.uint64) >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                there = in_bitmap(bitmap, hashes)
                 start, end, hashes = start[there], end[there], hashes[there]
                 if not len(start):
                     continue
-                alone = np.isin(hashes.view(np.int64), crowded)
+                alone = in_bitmap(crowded, hashes)
                 if alone.any():
                     piece, at = _single_strings(start[alone], end[alone])
                     anchors = hashes[alone][piece]

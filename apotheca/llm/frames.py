@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -52,3 +53,19 @@ def broadcast_if_small(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
 def text_of(df: DataFrame, name: str) -> Column:
     """A text column with nulls as empty texts."""
     return F.coalesce(column(df, name).cast("string"), F.lit(""))
+
+
+def bitmap_of(hashes: DataFrame, name: str, bits: int) -> np.ndarray:
+    """A bitmap of ``2 ** bits`` bits with one set for the low bits of each hash; its size never depends on the data."""
+    bit = F.expr(f"{name} & {(1 << bits) - 1}")
+    words = hashes.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast({name} & 63 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each unsigned hash may be one of those that the bitmap was made of."""
+    bit = hashes & np.uint64(64 * len(bitmap) - 1)
+    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1

@@ -12,6 +12,8 @@ looked up among all the runs of their length, none left out; a bitmap of fixed s
 keeps runs that no question has from travelling. A question's first word counts as it is
 written, since its capital doesn't tell whether it is a name. So does every word of a
 short question that consists of slots alone, which would match almost any text otherwise.
+So do windows of slots alone, as in tables of numbers, which are picked only where no other
+window is near.
 
 Null and empty texts match nothing. Repeated documents or questions under one id give one row.
 """
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from apotheca.llm import textscan
-from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, text_of
+from apotheca.llm.frames import bitmap_of, broadcast_if_small, column, free_name, in_bitmap, stored, text_of
 
 WINDOW = 8
 PICKED_FROM = 6  # windows in a row of which one is picked
@@ -61,9 +63,19 @@ def templates(block: textscan.Block) -> tuple[textscan.Spans, np.ndarray]:
     return found, own
 
 
-def _picked(found: textscan.Spans, texts: int) -> list[np.ndarray]:
-    """Hashes of the picked windows of each text: the least of every few in a row."""
+def _picked(found: textscan.Spans, own: np.ndarray, texts: int) -> list[np.ndarray]:
+    """Hashes of the picked windows of each text: the least of every few in a row.
+
+    Windows of slots alone, as in tables of numbers, would match each other everywhere. They
+    come last, and count by their words as written.
+    """
     starts, runs = textscan.windows(found, WINDOW)
+    slots = np.append(0, np.cumsum(found.hash <= _UNIT))
+    bare = slots[starts + WINDOW] - slots[starts] == WINDOW
+    runs = runs >> np.uint64(1)
+    if bare.any():
+        written = textscan.windows(replace(found, hash=own), WINDOW)[1]
+        runs[bare] = written[bare] | np.uint64(1 << 63)
     bounds = np.searchsorted(found.text[starts], np.arange(texts + 1))
     picked = []
     for k in range(texts):
@@ -108,11 +120,11 @@ def _question_prints(texts: pa.Array) -> pa.Array:
                 fits = (counts == abs(kind)) & ((slots == counts) == written)
                 for k in np.flatnonzero(fits).tolist():
                     whole[k] = {"kind": kind, "picked": int(runs[np.searchsorted(first, first_of[k])].view(np.int64))}
-        plain = _picked(found, len(block))
+        plain = _picked(found, own, len(block))
         opening = first_of[counts > 0]
         opening = opening[_CAPITAL[block.data[found.start[opening]]] & (found.hash[opening] > _UNIT)]
         found.hash[opening] = _NAME  # as it looks inside a document's sentence
-        for k, both in enumerate(zip(plain, _picked(found, len(block)))):
+        for k, both in enumerate(zip(plain, _picked(found, own, len(block)))):
             long = np.union1d(*both).view(np.int64).tolist() if counts[k] > LEAST_RUN else []
             rows.append([whole[k]] if k in whole else [{"kind": 0, "picked": h} for h in long])
     return pa.array(rows, pa.list_(pa.struct([("kind", pa.int64()), ("picked", pa.int64())])))
@@ -122,26 +134,19 @@ def _document_windows(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """Picked windows of each text, and all of its short runs that may be a whole question."""
     short = asked.where("kind != 0")
     kinds = {r.kind for r in short.select("kind").distinct().collect()}
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    if kinds:
-        bit = F.expr(f"picked & {(1 << FILTER_BITS) - 1}")
-        words = short.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(picked & 63 as int))").alias("bit"))
-        there = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-        bitmap[there["word"].to_numpy()] = there["bits"].to_numpy()
-    wanted = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap_of(short, "picked", FILTER_BITS))
 
     @F.arrow_udf(ArrayType(LongType()))
     def prints(texts: pa.Array) -> pa.Array:
         rows = []
         for block in textscan.blocks(texts):
             found, own = templates(block)
-            picked = _picked(found, len(block))
+            picked = _picked(found, own, len(block))
             for written in {k < 0 for k in kinds}:
                 for kind, first, runs in _short_runs(found, own, written):
                     if kind not in kinds:
                         continue
-                    bit = runs & np.uint64((1 << FILTER_BITS) - 1)
-                    hit = np.flatnonzero((wanted.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1))
+                    hit = np.flatnonzero(in_bitmap(wanted.value, runs))
                     text = found.text[first[hit]]
                     for k in np.unique(text).tolist():
                         picked[k] = np.union1d(picked[k], runs[hit[text == k]])

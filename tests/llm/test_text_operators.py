@@ -242,3 +242,12 @@ def test_a_word_alone_removes_no_document(spark):
     asked = spark.createDataFrame([(1, "Why?"), (2, "Which old river runs past her quiet house")], "item_id long, text string")
     assert {r.doc_id for r in template_leaks.drop_leaks(docs, asked).collect()} == {1}
     assert {(r.doc_id, r.item_id) for r in template_leaks.find_leaks(docs, asked).collect()} == {(1, 1), (2, 2)}
+
+
+def test_numbers_alone_match_only_as_written(spark):
+    asked = " ".join(str(n * n) for n in range(20, 40))
+    items = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, f"The table reads {asked} and ends."), (2, " ".join(str(7 * n + 1) for n in range(400)))], "doc_id long, text string"
+    )
+    assert [(r.doc_id, r.item_id) for r in template_leaks.find_leaks(docs, items).collect()] == [(1, 1)]
