@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from apotheca.llm.frames import stored
 
+#: Graphs of up to so many edges are broadcast. Every round joins four times, and Spark's driver
+#: holds the tables of several rounds at once, so larger ones are shuffled.
+BROADCAST_EDGES = 50_000
 
-def _towards_least(edges: DataFrame) -> DataFrame:
+
+def _towards_least(edges: DataFrame, join: str) -> DataFrame:
     """Connect the far end of every edge (a, b) to the least of a and a's neighbours."""
     least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return edges.join(least, "a")
+    return edges.join(least.hint(join), "a")
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -30,9 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (state := _state(now)) != before:
         before = state
+        join = "broadcast" if state[0] <= BROADCAST_EDGES else "merge"
         both = now.union(now.select("b", "a"))
-        larger = _towards_least(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        near = _towards_least(larger)
+        larger = _towards_least(both, join).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        near = _towards_least(larger, join)
         smaller = near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(near.select("a", "m")).where("a <> b").distinct()
         now = stored(smaller, "components")
     return now

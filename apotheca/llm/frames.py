@@ -55,16 +55,35 @@ def text_of(df: DataFrame, name: str) -> Column:
     return F.coalesce(column(df, name).cast("string"), F.lit(""))
 
 
-def bitmap_of(hashes: DataFrame, name: str, bits: int) -> np.ndarray:
-    """A bitmap of ``2 ** bits`` bits with one set for the low bits of each hash; its size never depends on the data."""
+def _bits(hashes: DataFrame, name: str, bits: int) -> DataFrame:
+    """The words of such a bitmap as :func:`bitmap_of` returns that aren't zero: ``word`` and ``bits``."""
     bit = F.expr(f"{name} & {(1 << bits) - 1}")
     words = hashes.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast({name} & 63 as int))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    return words.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
+def bitmap_of(hashes: DataFrame, name: str, bits: int) -> np.ndarray:
+    """A bitmap of ``2 ** bits`` bits with one set for the low bits of each hash; its size never depends on the data."""
+    found = _bits(hashes, name, bits).toArrow()
     bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str, bits: int = 23) -> DataFrame:
+    """Join wide rows with a table that names few of them, however long that table is.
+
+    Every task first drops rows by a bitmap of ``2 ** bits`` bits, so only those that ``few``
+    names, and some that share a bit with them, are shuffled.
+    """
+    wanted = _bits(few.select(F.xxhash64(key).alias("h")), "h", bits)
+    hashed = F.xxhash64(rows[key])
+    word = F.shiftright(hashed.bitwiseAND((1 << bits) - 1), 6)
+    there = F.getbit("bits", hashed.bitwiseAND(63).cast("int")) == 1
+    near = rows.join(F.broadcast(wanted), (word == F.col("word")) & there, "left_semi")
+    return near.join(few.hint("merge"), key)
+
+
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned hash may be one of those that the bitmap was made of."""
     bit = hashes & np.uint64(64 * len(bitmap) - 1)

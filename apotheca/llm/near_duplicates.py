@@ -14,6 +14,9 @@ a document's sketch is its k least ones.
 
 Null and empty texts have no shingles and are linked with nothing. Rows with a null id are
 left alone. Rows that repeat an id belong to one document and get the same group.
+
+Tables that grow with the documents are joined by shuffles (hint ``merge``) at any size. Spark
+would broadcast those of a few million documents, and its driver would hold many at once.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from apotheca.llm import textscan
 from apotheca.llm.components import connected_components
-from apotheca.llm.frames import broadcast_if_small, column, free_name, stored, text_of
+from apotheca.llm.frames import broadcast_if_small, column, free_name, join_few, stored, text_of
 
 SHINGLE = 5
 SKETCH = 32
@@ -103,20 +106,21 @@ def _families(entries: DataFrame, share: int) -> DataFrame:
     # up to this size a linked partner's sketch is its whole set too
     whole = F.col("size") * 100 <= SKETCH * share
     least = F.when(whole, F.ceil(F.col("size") * share / 100)).otherwise(least_shared(share))
-    ranked = values.join(shared, "value").groupBy("rep", "size").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("rare"))
+    ranked = values.join(shared.hint("merge"), "value").groupBy("rep", "size").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("rare"))
     alone = kept - F.size("rare")
     prefix = F.slice("rare", 1, F.greatest(kept - least + 1 - alone, F.lit(0)).cast("int"))
     lists = stored(ranked.select("rep", F.explode(prefix).alias("r")).select("rep", "r.value"), "sketch-lists")
     first = lists.groupBy("value").agg(F.min("rep").alias("first"))
-    ties = lists.join(first, "value").select(F.col("rep").alias("a"), F.col("first").alias("b")).distinct()
+    ties = lists.join(first.hint("merge"), "value").select(F.col("rep").alias("a"), F.col("first").alias("b")).distinct()
     others = connected_components(ties)
     return others.select(F.col("a").alias("rep"), F.col("b").alias("family")).union(others.select("b", "b").distinct())
 
 
 def _work(families: DataFrame) -> DataFrame:
     """Each entry once for every pair of blocks it is compared in: ``low``, ``high`` and its own ``block``."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    placed = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    large = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks")).where("blocks > 1")
+    sized = families.join(F.broadcast(large), "family", "left").fillna(1, "blocks")
+    placed = sized.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
     spread = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return spread.select("rep", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
@@ -207,9 +211,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     entries = stored(known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.max("size").alias("size"), F.max("sketch").alias("sketch")), "shingle-sets")
     work = stored(_work(_families(entries, share)), "near-duplicate-work")
     texts = docs.select(column(docs, doc_id).cast("long").alias("rep"), text_of(docs, text).alias("text"))
-    groups = connected_components(_links(texts.join(broadcast_if_small(work), "rep"), share))
-    named = entries.join(groups.withColumnRenamed("a", "rep"), "rep", "left").select("set_a", "set_b", F.coalesce("b", "rep").alias("group"))
-    found = sketched.join(named, ["set_a", "set_b"], "left")
+    groups = connected_components(_links(join_few(texts, work, "rep"), share))
+    named = entries.join(groups.withColumnRenamed("a", "rep").hint("merge"), "rep", "left").select("set_a", "set_b", F.coalesce("b", "rep").alias("group"))
+    found = sketched.join(named.hint("merge"), ["set_a", "set_b"], "left")
     component = F.when(F.col("size") > 0, F.col("group")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return found.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -12,6 +12,7 @@ import pytest
 from apotheca.llm import exact_repeats
 from apotheca.llm.components import connected_components
 from apotheca.llm.exact_repeats import remove_repeats
+from apotheca.llm.frames import join_few
 from apotheca.llm.near_duplicates import connecting_links, drop_near_duplicates, least_shared, near_duplicates
 from apotheca.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -120,3 +121,33 @@ def test_least_overlap_follows_the_similarity():
     assert [least_shared(s) for s in (90, 85, 80)] == [12, 12, 12] and 0 < least_shared(60) < least_shared(70) < 12
     with pytest.raises(ValueError, match="30 percent"):
         least_shared(30)
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Queries fail if they broadcast a table of more than 4 MB."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_large_graphs_are_not_broadcast(spark, small_broadcasts):
+    pairs = spark.range(150_000).selectExpr("2 * id + 1 as a", "2 * id as b")
+    found = connected_components(pairs)
+    assert found.count() == 150_000 and found.where("b <> a - 1").isEmpty()
+
+
+def test_many_near_duplicates_are_not_broadcast(spark, small_broadcasts):
+    # made-up texts: pairs with equal words but for the last one
+    words = ", ' ', ".join(f"hex(xxhash64(id div 2, {k}))" for k in range(13))
+    docs = spark.range(60_000).selectExpr("id as doc_id", f"concat({words}, ' ', id) as text")
+    found = near_duplicates(docs, similarity=0.8)
+    assert found.count() == 60_000 and found.where("component_id <> doc_id - doc_id % 2 or kept <> (doc_id % 2 = 0)").isEmpty()
+
+
+def test_joining_few_rows_finds_them_all(spark):
+    rows = spark.range(5000).selectExpr("nullif(id % 4000, 7) as id", "id as n")
+    few = spark.range(0, 6000, 3).selectExpr("nullif(id, 9) as id", "id * 2 as m")
+    expected = sorted((n % 4000, n, n % 4000 * 2) for n in range(5000) if n % 4000 % 3 == 0 and n % 4000 != 9)
+    for bits in (6, 23):  # with 64 bits, all rows come through the bitmap
+        assert sorted(map(tuple, join_few(rows, few, "id", bits).collect())) == expected
