@@ -231,6 +231,17 @@ def test_only_first_lines_are_read_for_headers(spark, tmp_path):
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") != "1"
 
 
+def test_headers_of_many_small_files_are_found_in_few_tasks(spark, tmp_path):
+    for k in range(300):
+        (tmp_path / f"{k}.csv").write_text(f"datum,M01AB\r\n1/1/2020,{k}\r\n")
+    lines = first_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() < 10
+    assert [r.line for r in lines.collect()] == ["datum,M01AB"] * 300
+    found = read_daily_csv_as_uploads(spark, str(tmp_path))
+    (tmp_path / "later.csv").write_text("M01AB,datum\n7,1/1/2020\n")
+    assert sorted(r.m01ab for r in found.collect()) == [float(k) for k in range(300)]
+
+
 def test_a_batch_republishes_only_the_outlets_it_touches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "MOST_FOLDERS", 2)
     out, n = str(tmp_path), 120
